@@ -1,12 +1,12 @@
 """Id-to-name lookups for topics, tags and organizations.
 
 References hold 24-character lowercase hex ids.  A lookup is a two-column
-DataFrame ``(id, name)`` with unique ids.  Resolving a list column never
-leaves Spark: the distinct lists are exploded with their positions, joined to
-the lookup on the element, and regrouped in position order; the fact table
-then joins to the resolved lists.  Spark picks broadcast or shuffle joins
-from measured sizes (adaptive execution), so a large lookup or a fact table
-with many distinct lists still plans as a shuffle join instead of failing.
+DataFrame ``(id, name)`` with unique ids.  Resolving list columns never
+leaves Spark and reads the input once (:func:`map_lists`): elements are
+exploded with their positions, joined to the lookup by hash, and regrouped
+by the row key in position order.  Spark picks a broadcast or a shuffle join
+from the measured lookup size, so a large lookup still plans as a shuffle
+join instead of failing.
 
 Rules shared by every mapping:
 
@@ -19,6 +19,9 @@ Rules shared by every mapping:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,59 +47,113 @@ def _resolved(element: Column, hit: Column, name: Column, kind: str) -> Column:
     return F.when(hit, name).otherwise(unknown_label(kind, element))
 
 
-def map_id_lists(
-    df: DataFrame,
-    column: str,
-    lookup: DataFrame,
-    kind: str,
-    empty_value: list[str] | None = None,
-    out: str | None = None,
-) -> DataFrame:
-    """Replace the ids in list column ``column`` of ``df`` with names from ``lookup``.
+@dataclass(frozen=True)
+class ListMapping:
+    """One list column to resolve: ids in ``column`` become names from ``lookup`` into ``out``."""
+
+    column: str
+    lookup: DataFrame
+    kind: str
+    empty_value: tuple[str, ...] | None = None
+    out: str | None = None
+
+
+def map_lists(df: DataFrame, key: list[str] | tuple[str, ...], mappings: list[ListMapping]) -> DataFrame:
+    """Resolve several id-list columns of ``df`` in one pass.
 
-    ``empty_value`` is what an empty list becomes (``None`` keeps it empty).
-    The result goes to ``out`` (default: ``column`` itself, in place).
+    ``key`` names columns that identify a row of ``df`` (unique, non-null).
+    Every element of every mapped list becomes its own row tagged with
+    (list, position); the first element row of each input row also carries
+    the whole input row.  The element rows are left-joined with the lookups
+    (on list and id; a small lookup is broadcast) and regrouped by ``key``,
+    rebuilding each list in position order.  When ``df`` is already
+    partitioned by ``key`` (for example, the output of a grouping on it) the
+    regrouping needs no shuffle; otherwise rows shuffle once, with the row
+    payload sent once and not once per element.
     """
-    out = out or column
-    ids = F.col(column)
-    lists = df.select(ids.alias("_ids")).where(F.size("_ids") > 0).distinct()
-    elements = lists.select("_ids", F.posexplode("_ids").alias("_pos", "_e"))
-    hits = lookup.select(F.col("id").alias("_e"), F.col("name").alias("_name"), F.lit(True).alias("_hit"))
-    named = elements.join(hits, "_e", "left").select(
-        "_ids",
-        F.struct("_pos", _resolved(F.col("_e"), F.col("_hit"), F.col("_name"), kind).alias("_v")).alias("_pv"),
+    key = list(key)
+    def tag(i: int):
+        return lambda e, p: F.struct(F.lit(i).alias("s"), p.alias("p"), e.alias("e"))
+
+    def of_list(i: int):
+        return lambda x: x["s"] == i
+
+    tagged = [
+        F.transform(F.coalesce(F.col(m.column), F.array().cast("array<string>")), tag(i))
+        for i, m in enumerate(mappings)
+    ]
+    combined = F.concat(*tagged) if len(tagged) > 1 else tagged[0]
+    payload = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    exploded = df.select(
+        *[F.col(k).alias(f"_key{j}") for j, k in enumerate(key)],
+        payload.alias("_row"),
+        F.posexplode_outer(combined).alias("_n", "_el"),
     )
-    resolved = named.groupBy("_ids").agg(
-        F.transform(F.array_sort(F.collect_list("_pv")), lambda p: p["_v"]).alias("_names")
+    exploded = exploded.select(
+        *[f"_key{j}" for j in range(len(key))],
+        F.when(F.col("_n").isNull() | (F.col("_n") == 0), F.col("_row")).alias("_row"),
+        F.col("_el.s").alias("_s"),
+        F.col("_el.p").alias("_p"),
+        F.col("_el.e").alias("_e"),
     )
-    empty = (
-        F.array(*[F.lit(v) for v in empty_value]) if empty_value else F.array().cast("array<string>")
+    names = reduce(
+        DataFrame.unionByName,
+        [
+            m.lookup.select(
+                F.lit(i).alias("_ls"), F.col("id").alias("_le"), F.col("name").alias("_name"), F.lit(True).alias("_hit")
+            )
+            for i, m in enumerate(mappings)
+        ],
     )
-    joined = df.join(resolved, df[column] == resolved["_ids"], "left")
-    mapped = F.when(ids.isNull(), F.lit(None).cast("array<string>")).when(F.size(ids) == 0, empty).otherwise(
-        F.col("_names")
+    joined = exploded.join(
+        names, (exploded["_s"] == names["_ls"]) & (exploded["_e"] == names["_le"]), "left"
     )
-    cols = [mapped.alias(out) if c == out else F.col(f"`{c}`") for c in df.columns]
-    if out not in df.columns:
-        cols.append(mapped.alias(out))
-    return joined.select(*cols)
-
-
-def map_topics(df: DataFrame, topics: DataFrame, column: str = "topics", out: str | None = None) -> DataFrame:
+    label = F.when(F.col("_hit"), F.col("_name"))
+    for i, m in enumerate(mappings):
+        label = label.when(F.col("_s") == i, unknown_label(m.kind, F.col("_e")))
+    element = F.when(F.col("_s").isNotNull(), F.struct(F.col("_s").alias("s"), F.col("_p").alias("p"), label.alias("v")))
+    grouped = joined.groupBy(*[f"_key{j}" for j in range(len(key))]).agg(
+        F.first("_row", ignorenulls=True).alias("_row"), F.collect_list(element).alias("_ms")
+    )
+    outs = {}
+    for i, m in enumerate(mappings):
+        original = F.col(f"_row.`{m.column}`")
+        values = F.transform(F.array_sort(F.filter("_ms", of_list(i))), lambda x: x["v"])
+        empty = F.array(*[F.lit(v) for v in m.empty_value]) if m.empty_value else F.array().cast("array<string>")
+        outs[m.out or m.column] = (
+            F.when(original.isNull(), F.lit(None).cast("array<string>"))
+            .when(F.size(original) == 0, empty)
+            .otherwise(values)
+        )
+    cols = [outs[c].alias(c) if c in outs else F.col(f"_row.`{c}`").alias(c) for c in df.columns]
+    cols += [v.alias(c) for c, v in outs.items() if c not in df.columns]
+    return grouped.select(*cols)
+
+
+def map_topics(
+    df: DataFrame, topics: DataFrame, key: list[str], column: str = "topics", out: str | None = None
+) -> DataFrame:
     """Topic ids to names; an empty list becomes ``["No Topic"]``."""
-    return map_id_lists(df, column, topics, TOPIC, [NO_TOPIC], out)
+    return map_lists(df, key, [ListMapping(column, topics, TOPIC, (NO_TOPIC,), out)])
 
 
-def map_tags(df: DataFrame, tags: DataFrame, column: str = "tags", out: str | None = None) -> DataFrame:
+def map_tags(df: DataFrame, tags: DataFrame, key: list[str], column: str = "tags", out: str | None = None) -> DataFrame:
     """Tag ids to names; an empty list stays empty."""
-    return map_id_lists(df, column, tags, TAG, None, out)
+    return map_lists(df, key, [ListMapping(column, tags, TAG, None, out)])
+
+
+def map_topics_and_tags(df: DataFrame, topics: DataFrame, tags: DataFrame, key: list[str]) -> DataFrame:
+    """Resolve the ``topics`` and ``tags`` columns together, in one pass."""
+    return map_lists(
+        df, key, [ListMapping("topics", topics, TOPIC, (NO_TOPIC,)), ListMapping("tags", tags, TAG, None)]
+    )
 
 
 def map_organizations(
-    df: DataFrame, organizations: DataFrame, column: str = "organizations", out: str | None = None
+    df: DataFrame, organizations: DataFrame, key: list[str], column: str = "organizations", out: str | None = None
 ) -> DataFrame:
     """Organization ids to names; an empty list stays empty."""
-    return map_id_lists(df, column, organizations, ORGANIZATION, None, out)
+    return map_lists(df, key, [ListMapping(column, organizations, ORGANIZATION, None, out)])
 
 
 def map_id_scalar(

@@ -117,67 +117,75 @@ def _released_keys(objects_index: DataFrame) -> DataFrame:
     return rel.select(F.lower("username").alias("_author"), F.lower("cuid").alias("_cuid")).distinct()
 
 
-def _detail_key_matches(paths: DataFrame, path_col: str, objects_index: DataFrame) -> DataFrame:
-    """``(_path, _author, _cuid)`` for every distinct path and released key it contains.
-
-    The containment test is evaluated as an exact equi-join.  The detail path
-    ``/details/<author>/<cuid>`` can only sit inside a path where a ``/``-piece
-    equals ``details``; the next piece must then equal the author and the one
-    after must start with the cuid.  Each candidate position therefore emits
-    the key ``(author, prefix of the following piece)`` for every distinct
-    cuid length in the catalogue (a handful of values, fetched with one small
-    aggregate), and an inner join on ``(author, cuid)`` finds the matches with
-    no nested loop.  Authors or cuids containing ``/`` cannot be split this
-    way; those rare entries use a literal containment join.
+def _key_shape(keys: DataFrame) -> tuple[list[int], bool]:
+    """Distinct cuid lengths of the released keys and whether any key holds a ``/``.
+
+    One small aggregate over the catalogue; its result has at most one row
+    per distinct cuid length.
     """
-    keys = _released_keys(objects_index)
     shape = (
         keys.groupBy(F.length("_cuid").alias("n"))
         .agg(F.max(F.col("_author").contains("/") | F.col("_cuid").contains("/")).alias("slash"))
         .collect()
     )
-    lengths = sorted(r["n"] for r in shape)
-    distinct_paths = (
-        paths.select(F.col(path_col).alias("_path"))
-        .where(F.lower("_path").contains("/" + DETAIL_PIECE + "/"))
-        .distinct()
-    )
-    if not lengths:
-        return distinct_paths.select("_path", F.lit(None).cast("string").alias("_author"),
-                                     F.lit(None).cast("string").alias("_cuid")).where(F.lit(False))
-    pieces = F.split(F.lower("_path"), "/")
-    positions = distinct_paths.select("_path", pieces.alias("_p")).select(
-        "_path", "_p", F.posexplode("_p").alias("_i", "_piece")
-    )
-    candidates = positions.where((F.col("_piece") == DETAIL_PIECE) & (F.col("_i") + 2 < F.size("_p"))).select(
-        "_path",
-        F.get("_p", F.col("_i") + 1).alias("_author"),
-        F.get("_p", F.col("_i") + 2).alias("_tail"),
-    )
-    prefixes = F.array(*[F.when(F.length("_tail") >= n, F.substring("_tail", 1, n)) for n in lengths])
-    keyed = candidates.select("_path", "_author", F.explode(prefixes).alias("_cuid")).where(
-        F.col("_cuid").isNotNull()
+    return sorted(r["n"] for r in shape), any(r["slash"] for r in shape)
+
+
+def _candidate_keys(path: Column, lengths: list[int]) -> Column:
+    """``array<struct<_author, _cuid>>`` of every key a detail path inside ``path`` could have.
+
+    The detail path ``/details/<author>/<cuid>`` can only sit inside a path
+    where a ``/``-piece equals ``details``: the next piece must equal the
+    author and the one after must start with the cuid.  For each such
+    position and each catalogue cuid length the prefix of the following
+    piece is a candidate cuid.
+    """
+    pieces = F.split(F.lower(path), "/")
+    positions = F.filter(
+        F.sequence(F.lit(0), F.greatest(F.size(pieces) - 3, F.lit(0))),
+        lambda i: (i + 2 < F.size(pieces)) & (F.get(pieces, i) == DETAIL_PIECE),
     )
-    slash = F.col("_author").contains("/") | F.col("_cuid").contains("/")
-    matches = keyed.join(keys.where(~slash), ["_author", "_cuid"], "inner").select("_path", "_author", "_cuid")
-    if any(r["slash"] for r in shape):
-        target = F.concat(F.lit("/" + DETAIL_PIECE + "/"), F.col("_author"), F.lit("/"), F.col("_cuid"))
-        literal = distinct_paths.join(keys.where(slash), F.lower("_path").contains(target), "inner").select(
-            "_path", "_author", "_cuid"
+    def long_enough(n: int):
+        return lambda i: F.length(F.get(pieces, i + 2)) >= n
+
+    def key_of(n: int):
+        return lambda i: F.struct(
+            F.get(pieces, i + 1).alias("_author"), F.substring(F.get(pieces, i + 2), 1, n).alias("_cuid")
         )
-        matches = matches.unionByName(literal)
-    return matches
+
+    per_length = [F.transform(F.filter(positions, long_enough(n)), key_of(n)) for n in lengths]
+    return F.concat(*per_length) if len(per_length) > 1 else per_length[0]
 
 
-def released_page_paths(paths: DataFrame, objects_index: DataFrame, path_col: str = "page_path") -> DataFrame:
-    """Rows of ``paths`` whose path, lower-cased, contains a released detail path lower-cased.
+def released_page_paths(rows: DataFrame, objects_index: DataFrame, path_col: str = "page_path") -> DataFrame:
+    """Rows whose path, lower-cased, contains the lower-cased detail path of a released entry.
 
-    A path matching several released entries is kept once (a semi-join).
-    Containment admits more than the page itself: ``/details/u/c1`` also
-    admits ``/details/u/c11`` and ``/x/details/U/c1/2``.
+    The containment test runs as an exact equi-join without a nested loop:
+    each row emits its candidate ``(author, cuid)`` keys
+    (:func:`_candidate_keys`), a semi-join keeps the candidates that are
+    released keys, and the matching rows are de-duplicated, so a row matching
+    several entries appears once.  ``rows`` must not hold identical rows
+    (give them a key column, such as a count or a position).  Authors or cuids
+    containing ``/`` cannot be split into pieces; those rare entries use a
+    literal containment join.  Containment admits more than the page itself:
+    ``/details/u/c1`` also admits ``/details/u/c11`` and ``/x/details/U/c1/2``.
     """
-    matched = _detail_key_matches(paths, path_col, objects_index).select("_path")
-    return paths.join(matched, paths[path_col] == matched["_path"], "left_semi")
+    keys = _released_keys(objects_index)
+    lengths, any_slash = _key_shape(keys)
+    if not lengths:
+        return rows.where(F.lit(False))
+    slash = F.col("_author").contains("/") | F.col("_cuid").contains("/")
+    detail = rows.where(F.lower(F.col(path_col)).contains("/" + DETAIL_PIECE + "/"))
+    candidates = detail.select(*[F.col(f"`{c}`") for c in rows.columns], F.explode(_candidate_keys(F.col(path_col), lengths)).alias("_k"))
+    candidates = candidates.select(*[F.col(f"`{c}`") for c in rows.columns], "_k._author", "_k._cuid")
+    matched = candidates.join(keys.where(~slash), ["_author", "_cuid"], "left_semi").select(
+        *[F.col(f"`{c}`") for c in rows.columns]
+    )
+    if any_slash:
+        target = F.concat(F.lit("/" + DETAIL_PIECE + "/"), F.col("_author"), F.lit("/"), F.col("_cuid"))
+        literal = detail.join(keys.where(slash), F.lower(F.col(path_col)).contains(target), "left_semi")
+        matched = matched.unionByName(literal)
+    return matched.distinct()
 
 
 def released_objects_without_views(objects_index: DataFrame, page_views: DataFrame) -> DataFrame:
@@ -187,9 +195,19 @@ def released_objects_without_views(objects_index: DataFrame, page_views: DataFra
         .where(F.col("cuid").isNotNull() & F.col("username").isNotNull())
         .distinct()
     )
-    matched = _detail_key_matches(page_views, "page_path", objects_index).select("_author", "_cuid").distinct()
-    cond = (F.lower(pairs["username"]) == matched["_author"]) & (F.lower(pairs["cuid"]) == matched["_cuid"])
-    return pairs.join(matched, cond, "left_anti").select("cuid", "username")
+    keys = _released_keys(objects_index)
+    lengths, any_slash = _key_shape(keys)
+    if not lengths:
+        return pairs
+    paths = page_views.select("page_path").where(F.lower("page_path").contains("/" + DETAIL_PIECE + "/")).distinct()
+    seen = paths.select(F.explode(_candidate_keys(F.col("page_path"), lengths)).alias("_k")).select("_k.*").distinct()
+    if any_slash:
+        slashed = keys.where(F.col("_author").contains("/") | F.col("_cuid").contains("/"))
+        target = F.concat(F.lit("/" + DETAIL_PIECE + "/"), F.col("_author"), F.lit("/"), F.col("_cuid"))
+        literal = slashed.join(paths, F.lower("page_path").contains(target), "left_semi")
+        seen = seen.unionByName(literal)
+    cond = (F.lower(pairs["username"]) == seen["_author"]) & (F.lower(pairs["cuid"]) == seen["_cuid"])
+    return pairs.join(seen, cond, "left_anti").select("cuid", "username")
 
 
 def released_views_by_cuid(

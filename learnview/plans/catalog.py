@@ -17,6 +17,7 @@ from learnview.operators.lookups import (
     map_organizations,
     map_tags,
     map_topics,
+    map_topics_and_tags,
 )
 
 
@@ -49,8 +50,7 @@ def catalogue_index_table(objects_index: DataFrame, topics: DataFrame, tags: Dat
 
     No status filter; repeated cuids stay separate rows.
     """
-    df = _hex_id(objects_index)
-    df = map_tags(map_topics(df, lookup_table(topics)), lookup_table(tags))
+    df = map_topics_and_tags(_hex_id(objects_index), lookup_table(topics), lookup_table(tags), ["_id"])
     return df.withColumnRenamed("objectCollection", "collection")
 
 
@@ -117,25 +117,25 @@ def card_resources_table(card_resources: DataFrame, organizations: DataFrame) ->
         F.col("category").alias("Category"),
         object_id_created_at(F.col("_id")).alias("Created"),
     )
-    return map_organizations(df, lookup_table(organizations), "Organizations")
+    return map_organizations(df, lookup_table(organizations), ["_id"], "Organizations")
 
 
 def object_topic_names(objects_index: DataFrame, topics: DataFrame) -> DataFrame:
     """``_id, topic_names`` of each index row."""
     df = _hex_id(objects_index).select("_id", "topics")
-    return map_topics(df, lookup_table(topics), "topics", "topic_names").select("_id", "topic_names")
+    return map_topics(df, lookup_table(topics), ["_id"], "topics", "topic_names").select("_id", "topic_names")
 
 
 def object_tag_names(objects_index: DataFrame, tags: DataFrame) -> DataFrame:
     """``_id, tag_names`` of each index row."""
     df = _hex_id(objects_index).select("_id", "tags")
-    return map_tags(df, lookup_table(tags), "tags", "tag_names").select("_id", "tag_names")
+    return map_tags(df, lookup_table(tags), ["_id"], "tags", "tag_names").select("_id", "tag_names")
 
 
 def resource_organization_names(card_resources: DataFrame, organizations: DataFrame) -> DataFrame:
     """``_id, organization_names`` of each registry resource."""
     df = _hex_id(card_resources).select("_id", "organizations")
-    return map_organizations(df, lookup_table(organizations), "organizations", "organization_names").select(
+    return map_organizations(df, lookup_table(organizations), ["_id"], "organizations", "organization_names").select(
         "_id", "organization_names"
     )
 

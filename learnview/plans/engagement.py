@@ -92,8 +92,8 @@ def views_by_author(page_views: DataFrame, objects_index: DataFrame) -> DataFram
 def views_by_topic(page_views: DataFrame, objects_index: DataFrame, topics: DataFrame) -> DataFrame:
     """``(topic, views, objects)``: each cuid adds its views once to each of its distinct topic names."""
     views = released_views_by_cuid(page_views, objects_index)
-    index = objects_index.where(F.col("cuid").isNotNull() & F.col("topics").isNotNull()).select("cuid", "topics")
-    named = map_topics(index, lookup_table(topics))
+    index = objects_index.where(F.col("cuid").isNotNull() & F.col("topics").isNotNull()).select("_id", "cuid", "topics")
+    named = map_topics(index, lookup_table(topics), ["_id"])
     cuid_topics = named.select("cuid", F.explode("topics").alias("topic")).distinct()
     joined = views.join(cuid_topics, views["lo_cuid"] == cuid_topics["cuid"], "inner")
     return joined.groupBy("topic").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from learnview.functions.dates import DEFAULT_END, DEFAULT_START
 from learnview.functions.ids import hex_id_column
 from learnview.functions.urls import browse_url_condition, clean_query_condition, path_piece, query_params
-from learnview.operators.lookups import lookup_table, map_tags, map_topics
+from learnview.operators.lookups import ListMapping, TAG, TOPIC, NO_TOPIC, lookup_table, map_lists, map_topics_and_tags
 from learnview.operators.traffic import (
     ERROR_PAGE,
     browse_urls,
@@ -34,18 +34,22 @@ def _param(params: Column, key: str) -> Column:
     return F.try_element_at(params, F.lit(key))
 
 
-def search_rows(urls: DataFrame, topics: DataFrame, tags: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def search_rows(
+    urls: DataFrame, topics: DataFrame, tags: DataFrame, keep: tuple[str, ...] = (), key: tuple[str, ...] = ("url",)
+) -> DataFrame:
     """Split search URLs into report rows.
 
-    ``urls`` holds ``url`` and ``visits`` (plus ``keep`` columns).  Each URL
+    ``urls`` holds ``url`` and ``visits`` (plus ``keep`` columns); ``key``
+    identifies a row (the URL itself after counting views per URL).  Each URL
     gives one row per pair of its ``text`` values and ``currPage`` values (a
     missing key gives one null), each carrying the URL's visits.  ``topics``
     and ``tags`` values are resolved to names (null when absent) and all other
     parameters go to ``params``.  Lists are resolved before exploding.
     """
     q = F.col("_q")
-    parsed = urls.select(*keep, "visits", query_params("url").alias("_q")).select(
-        *keep,
+    carried = tuple(dict.fromkeys((*key, *keep)))
+    parsed = urls.select(*carried, "visits", query_params("url").alias("_q")).select(
+        *carried,
         _param(q, "text").alias("_text"),
         _param(q, "currPage").alias("_page"),
         _param(q, "topics").alias("topics"),
@@ -53,7 +57,7 @@ def search_rows(urls: DataFrame, topics: DataFrame, tags: DataFrame, keep: tuple
         F.map_filter(q, lambda k, v: ~k.isin(*SEARCH_KEYS)).alias("params"),
         "visits",
     )
-    named = map_tags(map_topics(parsed, lookup_table(topics)), lookup_table(tags))
+    named = map_topics_and_tags(parsed, lookup_table(topics), lookup_table(tags), list(key))
     by_text = named.select(*keep, F.explode_outer("_text").alias("text"), "_page", "topics", "tags", "params", "visits")
     return by_text.select(
         *keep, "text", F.explode_outer("_page").alias("currPage"), "topics", "tags", "params", "visits"
@@ -95,7 +99,7 @@ def browse_search_report_wide(
     an earlier name or with ``visits`` get a numeric suffix.
     """
     urls = browse_urls(page_views, start, end, today)
-    parsed = urls.select("visits", query_params("url").alias("_q"))
+    parsed = urls.select("url", "visits", query_params("url").alias("_q"))
     found = parsed.select(F.explode(F.map_keys("_q")).alias("k")).distinct().limit(max_keys + 1).collect()
     if len(found) > max_keys:
         raise ValueError(f"more than {max_keys} query parameter names; raise max_keys to widen")
@@ -110,13 +114,16 @@ def browse_search_report_wide(
         used.add(name.lower())
         columns.append((key, name))
     wide = parsed.select(
-        *[_param(F.col("_q"), key).alias(f"_k{i}") for i, (key, _) in enumerate(columns)], "visits"
+        "url", *[_param(F.col("_q"), key).alias(f"_k{i}") for i, (key, _) in enumerate(columns)], "visits"
     )
-    for i, (key, name) in enumerate(columns):
-        if key == "topics":
-            wide = map_topics(wide, lookup_table(topics), f"_k{i}")
-        elif key == "tags":
-            wide = map_tags(wide, lookup_table(tags), f"_k{i}")
+    lists = [
+        ListMapping(f"_k{i}", lookup_table(topics), TOPIC, (NO_TOPIC,)) if key == "topics"
+        else ListMapping(f"_k{i}", lookup_table(tags), TAG, None)
+        for i, (key, _) in enumerate(columns)
+        if key in ("topics", "tags")
+    ]
+    if lists:
+        wide = map_lists(wide, ["url"], lists)
     for i, (key, name) in enumerate(columns):
         if key in ("text", "currPage"):
             rest = [c for c in wide.columns if c != f"_k{i}"]
@@ -128,8 +135,8 @@ def _objects_out(objects: DataFrame) -> DataFrame:
     return objects.withColumn("_id", hex_id_column(objects, "_id"))
 
 
-def _resolve_object_lists(df: DataFrame, topics: DataFrame, tags: DataFrame) -> DataFrame:
-    return map_tags(map_topics(df, lookup_table(topics)), lookup_table(tags))
+def _resolve_object_lists(df: DataFrame, topics: DataFrame, tags: DataFrame, key: list[str]) -> DataFrame:
+    return map_topics_and_tags(df, lookup_table(topics), lookup_table(tags), key)
 
 
 def detail_views_report(
@@ -151,7 +158,7 @@ def detail_views_report(
     """
     views = released_views_by_cuid(page_views, objects_index, start, end, today)
     joined = views_with_objects(views, _objects_out(objects))
-    return _resolve_object_lists(joined, topics, tags)
+    return _resolve_object_lists(joined, topics, tags, ["_id"])
 
 
 def collection_views_report(
@@ -171,10 +178,10 @@ def collection_views_report(
 def browse_report_from_responses(responses: DataFrame, topics: DataFrame, tags: DataFrame) -> DataFrame:
     """The browse report per saved ``browse`` response, each response on its own."""
     rows = report_rows(responses, "browse").select(
-        "response_id", F.col("dimension_value").alias("url"), F.col("views").alias("visits")
+        "response_id", "row_index", F.col("dimension_value").alias("url"), F.col("views").alias("visits")
     )
     urls = rows.where(browse_url_condition(F.col("url")) & clean_query_condition(F.col("url")))
-    return search_rows(urls, topics, tags, keep=("response_id",))
+    return search_rows(urls, topics, tags, keep=("response_id",), key=("response_id", "row_index"))
 
 
 def detail_report_from_responses(
@@ -182,7 +189,7 @@ def detail_report_from_responses(
 ) -> DataFrame:
     """The detail report per saved ``detail`` response: views per released cuid joined to versions."""
     rows = report_rows(responses, "detail").select(
-        "response_id", F.col("dimension_value").alias("page_path"), "views"
+        "response_id", "row_index", F.col("dimension_value").alias("page_path"), "views"
     )
     kept = released_page_paths(rows.where(~F.col("page_path").contains(ERROR_PAGE)), objects_index)
     views = (
@@ -198,7 +205,7 @@ def detail_report_from_responses(
         .join(objs.alias("o"), F.col("v.lo_cuid") == F.col("o.cuid"), "inner")
         .select("v.response_id", "v.lo_cuid", "v.views", *other)
     )
-    return _resolve_object_lists(joined, topics, tags)
+    return _resolve_object_lists(joined, topics, tags, ["response_id", "_id"])
 
 
 def collection_report_from_responses(responses: DataFrame, collections: DataFrame) -> DataFrame:
