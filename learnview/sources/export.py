@@ -18,10 +18,13 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Reading: an unquoted empty field is null and a quoted empty field ("") is
+# empty text.  The parser reports unquoted empty fields as ``nullValue``, so
+# a control character that never occurs in exported text stands in for it.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -58,4 +61,4 @@ def export_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwr
 def read_csv_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a CSV export back with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
