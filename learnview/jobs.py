@@ -429,28 +429,29 @@ def download_counts_stream(spark, root):
     return streams.download_counts_table(spark, out)
 
 
-def daily_object_views_upsert(spark, root, parts: int = 4):
-    """Fill the daily table by merging overlapping, repeated date ranges in mixed order.
+def daily_object_views_upsert(spark, root):
+    """Fill the daily table by merging out-of-order, overlapping and repeated date ranges.
 
-    The data's date span is split into ``parts`` ranges; they are merged
-    newest first, then a range spanning two parts and the newest one again,
-    which must leave the table exactly as one full run would.
+    The data's date span is merged as its second half, then its first half,
+    then a month straddling the two halves, then the last week again; the
+    result must equal one full computation.
     """
     pv = _t(spark, root, "page_views")
     index = _t(spark, root, "objects_index")
     span = pv.agg(F.min(utc_date("ts")).alias("lo"), F.max(utc_date("ts")).alias("hi")).first()
-    target = run_folder(spark, "daily_object_views") + "/table"
     if span["lo"] is None:
         return engagement.daily_object_views(pv, index)
     lo, hi = span["lo"], span["hi"]
-    total = (hi - lo).days + 1
-    bounds = [lo + dt.timedelta(days=total * i // parts) for i in range(parts + 1)]
-    ranges = [(bounds[i], bounds[i + 1] - dt.timedelta(days=1)) for i in range(parts) if bounds[i + 1] > bounds[i]]
-    ranges[-1] = (ranges[-1][0], hi)
-    order = list(reversed(ranges))
-    if len(ranges) >= 2:
-        order.append((ranges[0][0], ranges[1][1]))
-    order.append(ranges[-1])
-    for start, end in order:
-        daily_upsert.merge_daily_object_views(pv, index, target, start, end)
+    mid = lo + (hi - lo) // 2
+    day = dt.timedelta(days=1)
+    runs = [
+        (mid + day, hi),
+        (lo, mid),
+        (max(lo, mid - dt.timedelta(days=15)), min(hi, mid + dt.timedelta(days=15))),
+        (max(lo, hi - dt.timedelta(days=6)), hi),
+    ]
+    target = run_folder(spark, "daily_object_views") + "/table"
+    for start, end in runs:
+        if start <= end:
+            daily_upsert.merge_daily_object_views(pv, index, target, start, end)
     return daily_upsert.read_daily_object_views(spark, target)
