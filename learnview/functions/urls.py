@@ -34,6 +34,40 @@ def full_match(c: Column | str, pattern: str) -> Column:
     return _col(c).rlike(r"\A(?:" + pattern + r")\z")
 
 
+# Match types of a report dimension filter on text.
+EXACT = "exact"
+BEGINS_WITH = "begins_with"
+ENDS_WITH = "ends_with"
+CONTAINS = "contains"
+FULL_REGEXP = "full_regexp"
+PARTIAL_REGEXP = "partial_regexp"
+
+
+def string_filter(c: Column | str, value: str, match: str = EXACT, case_sensitive: bool = False) -> Column:
+    """A dimension filter on text, combined with ``&``, ``|`` and ``~`` like any column.
+
+    ``value`` is a literal for the plain match types and a Java regular
+    expression for the two regexp types; a full match is anchored with
+    ``\\A`` and ``\\z``.  Without ``case_sensitive`` both sides are
+    lower-cased (the pattern gets the ``(?iu)`` flags).
+    """
+    c = _col(c)
+    if match in (FULL_REGEXP, PARTIAL_REGEXP):
+        flags = "" if case_sensitive else "(?iu)"
+        body = r"\A(?:" + value + r")\z" if match == FULL_REGEXP else value
+        return c.rlike(flags + body)
+    text, lit = (c, value) if case_sensitive else (F.lower(c), value.lower())
+    if match == EXACT:
+        return text == F.lit(lit)
+    if match == BEGINS_WITH:
+        return text.startswith(lit)
+    if match == ENDS_WITH:
+        return text.endswith(lit)
+    if match == CONTAINS:
+        return text.contains(lit)
+    raise ValueError(f"unknown match type {match!r}")
+
+
 def browse_url_condition(url: Column | str) -> Column:
     """URL mentions the browse page and is not local development traffic, ignoring case."""
     return contains_ignore_case(url, "browse") & ~contains_ignore_case(url, "localhost")

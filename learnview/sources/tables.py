@@ -37,6 +37,27 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*declared, *extra)
 
 
+def project_fields(df: DataFrame, fields: dict[str, str], keep_id: bool = True, id_col: str = "_id") -> DataFrame:
+    """Select and rename fields by dotted path: ``{output name: path}``.
+
+    A path may reach into structs (``learningObject.cuid``).  A top-level
+    field the source does not have gives a null string column, as a field
+    missing from every document would.  ``_id`` comes first unless
+    ``keep_id`` is false.
+    """
+    present = set(df.columns)
+    cols = []
+    if keep_id and id_col in present:
+        cols.append(F.col(id_col))
+    for out, path in fields.items():
+        top = path.split(".", 1)[0]
+        if top in present:
+            cols.append(F.col(path).alias(out))
+        else:
+            cols.append(F.lit(None).cast("string").alias(out))
+    return df.select(*cols)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -168,3 +168,33 @@ def test_search_term_and_visible_text(spark):
     got = df.select(search_term("s").alias("t"), has_visible_text("s").alias("v")).collect()
     assert [r["t"] for r in got] == ["cloud security", "net sec", None, None, "école"]
     assert [r["v"] for r in got] == [True, True, False, False, True]
+
+
+def test_string_filter_match_types(spark):
+    from learnview.functions import urls
+
+    df = spark.createDataFrame([("/c/Net",), ("/c/net/about",), ("/browse?x=1",), ("\n/c/net",)], "p string")
+
+    def kept(cond):
+        return sorted(r["p"] for r in df.where(cond).collect())
+
+    assert kept(urls.string_filter("p", "/c/net")) == ["/c/Net"]
+    assert kept(urls.string_filter("p", "/c/net", urls.EXACT, case_sensitive=True)) == []
+    assert kept(urls.string_filter("p", "/C/", urls.BEGINS_WITH)) == ["/c/Net", "/c/net/about"]
+    assert kept(urls.string_filter("p", "ABOUT", urls.ENDS_WITH)) == ["/c/net/about"]
+    assert kept(urls.string_filter("p", "BROWSE", urls.CONTAINS)) == ["/browse?x=1"]
+    assert kept(urls.string_filter("p", "/c/(net|other)", urls.FULL_REGEXP, case_sensitive=True)) == []
+    assert kept(urls.string_filter("p", "/c/(net|other)", urls.FULL_REGEXP)) == ["/c/Net"]
+    assert kept(urls.string_filter("p", "net", urls.PARTIAL_REGEXP, case_sensitive=True)) == ["\n/c/net", "/c/net/about"]
+    both = urls.string_filter("p", "net", urls.CONTAINS) & ~urls.string_filter("p", "about", urls.CONTAINS)
+    assert kept(both) == ["\n/c/net", "/c/Net"]
+
+
+def test_project_fields(spark):
+    from learnview.sources.tables import project_fields
+
+    df = spark.createDataFrame([(b"x" * 12, ("c1",), "2024")], "_id binary, learningObject struct<cuid:string>, ts string")
+    out = project_fields(df, {"cuid": "learningObject.cuid", "When": "ts", "missing": "nothere"})
+    assert out.columns == ["_id", "cuid", "When", "missing"]
+    assert tuple(out.first())[1:] == ("c1", "2024", None)
+    assert project_fields(df, {"cuid": "learningObject.cuid"}, keep_id=False).columns == ["cuid"]
