@@ -109,7 +109,7 @@ _WEEK = r"^[0-9]{4}-W[0-9]{2}-[1-7]" + _TIME
 
 
 def _parse_day(text: Column, pattern: str) -> Column:
-    return F.try_to_timestamp(text, F.lit(pattern)).cast("date")
+    return F.call_function("try_to_date", text, F.lit(pattern))
 
 
 def _week_date(text: Column) -> Column:
