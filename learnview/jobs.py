@@ -455,3 +455,11 @@ def daily_object_views_upsert(spark, root):
         if start <= end:
             daily_upsert.merge_daily_object_views(pv, index, target, start, end)
     return daily_upsert.read_daily_object_views(spark, target)
+
+
+def author_download_counts(spark, root):
+    return activity.author_download_counts(_t(spark, root, "downloads"), _t(spark, root, "objects_index"))
+
+
+def rating_daily_counts(spark, root):
+    return activity.rating_daily_counts(_t(spark, root, "ratings"))

@@ -113,3 +113,48 @@ def card_resource_org_counts(card_resources: DataFrame, organizations: DataFrame
         counts, "organization_id", lookup_table(organizations), ORGANIZATION, "organization_name", null_as_element=True
     )
     return named.select("organization_id", "organization_name", "resources")
+
+
+def author_download_counts(downloads: DataFrame, objects_index: DataFrame) -> DataFrame:
+    """Per released author: downloads, distinct 12-byte downloaders and distinct objects downloaded.
+
+    A download counts for every distinct released author of its cuid.
+    Downloads are first reduced to one row per (cuid, user) with a count, so
+    a very popular object reaches the join as one row per user, not one per
+    download.
+    """
+    per_user = (
+        downloads.where(F.col("learningObject.cuid").isNotNull())
+        .groupBy(F.col("learningObject.cuid").alias("cuid"), _valid_user(downloads).alias("user"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    authors = (
+        objects_index.where((F.col("status") == "released") & F.col("cuid").isNotNull())
+        .select("cuid", F.col("author.username").alias("username"))
+        .where(F.col("username").isNotNull())
+        .distinct()
+    )
+    return (
+        per_user.join(authors, "cuid")
+        .groupBy("username")
+        .agg(
+            F.sum("n").cast("long").alias("downloads"),
+            F.countDistinct("user").alias("downloaders"),
+            F.countDistinct("cuid").alias("objects"),
+        )
+    )
+
+
+def rating_daily_counts(ratings: DataFrame) -> DataFrame:
+    """Per UTC day of rating: ratings, valid scores (1 to 5), their mean, distinct raters."""
+    valid = F.col("value").between(1, 5)
+    return (
+        ratings.where(F.col("date").isNotNull())
+        .groupBy(utc_date("date").alias("rating_date"))
+        .agg(
+            F.count(F.lit(1)).alias("ratings"),
+            F.count(F.when(valid, 1)).alias("valid_ratings"),
+            F.avg(F.when(valid, F.col("value"))).cast("double").alias("mean_value"),
+            F.countDistinct("user").alias("raters"),
+        )
+    )
