@@ -25,6 +25,7 @@ from learnview.operators.traffic import (
     released_views_by_cuid,
     views_with_objects,
 )
+from learnview.session import checkpoint_root
 from learnview.sources.responses import report_rows
 
 SEARCH_KEYS = ("text", "currPage", "topics", "tags")
@@ -94,12 +95,16 @@ def browse_search_report_wide(
 
     ``text`` and ``currPage`` are exploded scalars, ``topics`` and ``tags``
     resolved lists, every other key a list column.  Parameter names are
-    discovered with a distributed distinct; more than ``max_keys`` names is an
-    error, since visitors choose them.  Names that clash, ignoring case, with
+    discovered with a distributed distinct over the per-URL table, which is
+    checkpointed first so the page views are scanned once; more than
+    ``max_keys`` names is an error, since visitors choose them.  Names that clash, ignoring case, with
     an earlier name or with ``visits`` get a numeric suffix.
     """
     urls = browse_urls(page_views, start, end, today)
-    parsed = urls.select("url", "visits", query_params("url").alias("_q"))
+    checkpoint_root(page_views.sparkSession)
+    # Parameter names decide the output columns, so the parsed URLs are read
+    # twice; a checkpoint keeps that to one scan of the page views.
+    parsed = urls.select("url", "visits", query_params("url").alias("_q")).checkpoint(eager=True)
     found = parsed.select(F.explode(F.map_keys("_q")).alias("k")).distinct().limit(max_keys + 1).collect()
     if len(found) > max_keys:
         raise ValueError(f"more than {max_keys} query parameter names; raise max_keys to widen")
