@@ -38,94 +38,117 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def collections_table(spark, root):
+    """Catalogue collections with ids as hex."""
     return catalog.collections_table(_t(spark, root, "collections"))
 
 
 def learning_objects_table(spark, root):
+    """Every stored version of every learning object, ids as hex, topic and tag ids kept."""
     return catalog.learning_objects_table(_t(spark, root, "objects"))
 
 
 def catalogue_index_table(spark, root):
+    """The search index with topic and tag names and the collection field renamed."""
     return catalog.catalogue_index_table(_t(spark, root, "objects_index"), _t(spark, root, "topics"), _t(spark, root, "tags"))
 
 
 def downloads_table(spark, root):
+    """Downloads as when, which cuid and which user (hex)."""
     return catalog.downloads_table(_t(spark, root, "downloads"))
 
 
 def ratings_table(spark, root):
+    """Ratings with renamed columns, values unchanged."""
     return catalog.ratings_table(_t(spark, root, "ratings"))
 
 
 def organizations_table(spark, root):
+    """Partner organization names and types."""
     return catalog.organizations_table(_t(spark, root, "organizations"))
 
 
 def card_users_table(spark, root):
+    """Registry users with their organization named and creation time from the id."""
     return catalog.card_users_table(_t(spark, root, "card_users"), _t(spark, root, "organizations"))
 
 
 def card_resources_table(spark, root):
+    """Registry resources with organization names and creation time from the id."""
     return catalog.card_resources_table(_t(spark, root, "card_resources"), _t(spark, root, "organizations"))
 
 
 def topic_lookup(spark, root):
+    """Topic id (hex) to name."""
     return lookup_table(_t(spark, root, "topics"))
 
 
 def tag_lookup(spark, root):
+    """Tag id (hex) to name."""
     return lookup_table(_t(spark, root, "tags"))
 
 
 def organization_lookup(spark, root):
+    """Organization id (hex) to name."""
     return lookup_table(_t(spark, root, "organizations"))
 
 
 def object_topic_names(spark, root):
+    """Topic names of each index entry, with placeholders."""
     return catalog.object_topic_names(_t(spark, root, "objects_index"), _t(spark, root, "topics"))
 
 
 def object_tag_names(spark, root):
+    """Tag names of each index entry, with placeholders."""
     return catalog.object_tag_names(_t(spark, root, "objects_index"), _t(spark, root, "tags"))
 
 
 def resource_organization_names(spark, root):
+    """Organization names listed on each registry resource, with placeholders."""
     return catalog.resource_organization_names(_t(spark, root, "card_resources"), _t(spark, root, "organizations"))
 
 
 def user_organization_name(spark, root):
+    """The named organization of each registry user."""
     return catalog.user_organization_name(_t(spark, root, "card_users"), _t(spark, root, "organizations"))
 
 
 def object_id_strings(spark, root):
+    """Download ids and user references as hex text."""
     return catalog.object_id_strings(_t(spark, root, "downloads"))
 
 
 def object_id_created_at(spark, root):
+    """Registry users dated by the time held in their ids."""
     return catalog.object_id_created_at_table(_t(spark, root, "card_users"))
 
 
 def normalize_dates(spark, root):
+    """Stored date text of each version parsed to the calendar date it names."""
     return catalog.normalize_dates(_t(spark, root, "objects"))
 
 
 def latest_object_versions(spark, root):
+    """The newest stored version of each learning object."""
     return catalog.latest_object_versions(_t(spark, root, "objects"))
 
 
 def object_version_history(spark, root):
+    """Versions, highest version, date span and unparsable dates per learning object."""
     return catalog.object_version_history(_t(spark, root, "objects"))
 
 
 def catalogue_status_summary(spark, root):
+    """Index entries, learning objects and authors per status."""
     return catalog.catalogue_status_summary(_t(spark, root, "objects_index"))
 
 
 def released_authors(spark, root):
+    """cuid and author of every released index entry."""
     return traffic.released_authors(_t(spark, root, "objects_index"))
 
 
 def detail_paths(spark, root):
+    """Detail-page path of every released index entry."""
     return traffic.detail_paths(_t(spark, root, "objects_index"))
 
 
@@ -133,40 +156,49 @@ def detail_paths(spark, root):
 
 
 def date_range_filter(spark, root, start="2024-02-01", end="2024-02-29", today=None):
+    """Page views in a closed UTC date range (by default February 2024)."""
     return keep_date_range(_t(spark, root, "page_views"), start, end, today)
 
 
 def relative_date_range_filter(spark, root, start="7daysAgo", end="yesterday", today="2024-06-15"):
+    """Page views from 7daysAgo to yesterday, resolved against a given today."""
     return keep_date_range(_t(spark, root, "page_views"), start, end, today)
 
 
 def browse_dimension_filter(spark, root):
+    """Page views whose full URL mentions the browse page and is not local traffic."""
     pv = _t(spark, root, "page_views")
     return pv.select("ts", "page_path", "page_query", full_url().alias("url")).where(browse_url_condition(F.col("url")))
 
 
 def clean_browse_urls(spark, root):
+    """Visits per full URL with a usable query string."""
     return traffic.clean_browse_urls(_t(spark, root, "page_views"))
 
 
 def drop_error_pages(spark, root):
+    """Views per page path without error pages."""
     return traffic.drop_error_pages(traffic.page_view_counts_by_path(_t(spark, root, "page_views")))
 
 
 def page_view_counts_by_path(spark, root):
+    """Views per page path."""
     return traffic.page_view_counts_by_path(_t(spark, root, "page_views"))
 
 
 def page_view_counts_by_url(spark, root):
+    """Views per full URL."""
     return traffic.page_view_counts_by_url(_t(spark, root, "page_views"))
 
 
 def report_top_rows(spark, root, n=10_000):
+    """The most viewed page paths, capped at n rows in a fixed order, ranked."""
     counts = traffic.page_view_counts_by_path(_t(spark, root, "page_views"))
     return traffic.report_limit(counts, n)
 
 
 def path_keys(spark, root):
+    """The cuid piece and last piece of each viewed path."""
     paths = _t(spark, root, "page_views").select("page_path").distinct()
     return paths.select(
         "page_path", path_piece("page_path", 3).alias("cuid_segment"), last_path_piece("page_path").alias("last_segment")
@@ -174,6 +206,7 @@ def path_keys(spark, root):
 
 
 def duplicate_view_audit(spark, root):
+    """Page-view rows recorded more than once, with their copies."""
     return audits.duplicate_view_audit(_t(spark, root, "page_views"))
 
 
@@ -181,37 +214,45 @@ def duplicate_view_audit(spark, root):
 
 
 def released_page_views(spark, root):
+    """Viewed paths containing the detail path of a released learning object."""
     counts = traffic.page_view_counts_by_path(_t(spark, root, "page_views"))
     return traffic.released_page_paths(counts, _t(spark, root, "objects_index"))
 
 
 def released_views_by_cuid(spark, root):
+    """Released detail-page views per cuid, error pages dropped."""
     return traffic.released_views_by_cuid(_t(spark, root, "page_views"), _t(spark, root, "objects_index"))
 
 
 def views_with_objects(spark, root):
+    """Per-cuid released views joined to every stored version, ids unmapped."""
     views = traffic.released_views_by_cuid(_t(spark, root, "page_views"), _t(spark, root, "objects_index"))
     objects = catalog.learning_objects_table(_t(spark, root, "objects"))
     return traffic.views_with_objects(views, objects)
 
 
 def released_objects_without_views(spark, root):
+    """Released learning objects whose detail page was never viewed."""
     return traffic.released_objects_without_views(_t(spark, root, "objects_index"), _t(spark, root, "page_views"))
 
 
 def daily_object_views(spark, root):
+    """Released detail-page views per UTC day and cuid."""
     return engagement.daily_object_views(_t(spark, root, "page_views"), _t(spark, root, "objects_index"))
 
 
 def views_by_author(spark, root):
+    """Released detail-page views per author."""
     return engagement.views_by_author(_t(spark, root, "page_views"), _t(spark, root, "objects_index"))
 
 
 def views_by_topic(spark, root):
+    """Released detail-page views per topic name."""
     return engagement.views_by_topic(_t(spark, root, "page_views"), _t(spark, root, "objects_index"), _t(spark, root, "topics"))
 
 
 def object_engagement_summary(spark, root):
+    """Views, downloads and ratings per learning object."""
     return engagement.object_engagement_summary(
         _t(spark, root, "page_views"),
         _t(spark, root, "objects_index"),
@@ -222,10 +263,12 @@ def object_engagement_summary(spark, root):
 
 
 def orphan_detail_views(spark, root):
+    """Views of detail pages whose cuid matches no stored learning object."""
     return audits.orphan_detail_views(_t(spark, root, "page_views"), _t(spark, root, "objects"))
 
 
 def approx_object_view_quantiles(spark, root):
+    """Estimated median, 90th and 99th percentile of per-object released views."""
     views = traffic.released_views_by_cuid(_t(spark, root, "page_views"), _t(spark, root, "objects_index"))
     return approx.approx_quantiles(views, "views")
 
@@ -234,20 +277,24 @@ def approx_object_view_quantiles(spark, root):
 
 
 def collection_pages(spark, root):
+    """Views of collection landing pages with the collection they belong to."""
     return traffic.collection_pages(_t(spark, root, "page_views"), _t(spark, root, "collections"))
 
 
 def monthly_collection_views(spark, root):
+    """Collection landing-page views per UTC month."""
     return engagement.monthly_collection_views(_t(spark, root, "page_views"), _t(spark, root, "collections"))
 
 
 def collection_summary(spark, root):
+    """Released entries filed under and landing-page views of each collection."""
     return engagement.collection_summary(
         _t(spark, root, "collections"), _t(spark, root, "objects_index"), _t(spark, root, "page_views")
     )
 
 
 def daily_traffic_summary(spark, root):
+    """Daily views with the detail, browse and collection page views among them."""
     return engagement.daily_traffic_summary(_t(spark, root, "page_views"), _t(spark, root, "collections"))
 
 
@@ -255,18 +302,21 @@ def daily_traffic_summary(spark, root):
 
 
 def browse_search_report(spark, root, start="2015-08-14", end="today", today=None):
+    """What visitors searched for on the browse page."""
     return reports.browse_search_report(
         _t(spark, root, "page_views"), _t(spark, root, "topics"), _t(spark, root, "tags"), start, end, today
     )
 
 
 def browse_search_report_wide(spark, root, start="2015-08-14", end="today", today=None):
+    """The browse report with one column per query parameter found."""
     return reports.browse_search_report_wide(
         _t(spark, root, "page_views"), _t(spark, root, "topics"), _t(spark, root, "tags"), start, end, today
     )
 
 
 def detail_views_report(spark, root, start="2015-08-14", end="today", today=None):
+    """Views per released learning object joined to its stored versions."""
     return reports.detail_views_report(
         _t(spark, root, "page_views"),
         _t(spark, root, "objects_index"),
@@ -280,16 +330,19 @@ def detail_views_report(spark, root, start="2015-08-14", end="today", today=None
 
 
 def collection_views_report(spark, root, start="2015-08-14", end="today", today=None):
+    """Views of each collection landing-page form."""
     return reports.collection_views_report(_t(spark, root, "page_views"), _t(spark, root, "collections"), start, end, today)
 
 
 def browse_report_from_responses(spark, root):
+    """The browse report per saved report-service response."""
     return reports.browse_report_from_responses(
         _t(spark, root, "report_responses"), _t(spark, root, "topics"), _t(spark, root, "tags")
     )
 
 
 def detail_report_from_responses(spark, root):
+    """The detail report per saved report-service response."""
     return reports.detail_report_from_responses(
         _t(spark, root, "report_responses"),
         _t(spark, root, "objects_index"),
@@ -300,10 +353,12 @@ def detail_report_from_responses(spark, root):
 
 
 def collection_report_from_responses(spark, root):
+    """Collection landing-page rows of saved report-service responses."""
     return reports.collection_report_from_responses(_t(spark, root, "report_responses"), _t(spark, root, "collections"))
 
 
 def report_ingest(spark, root):
+    """Saved report-service responses flattened to one row per reported value."""
     rows, _ = flatten_responses(_t(spark, root, "report_responses"))
     return rows
 
@@ -312,30 +367,37 @@ def report_ingest(spark, root):
 
 
 def expand_query_params(spark, root):
+    """The parsed query string of each distinct URL."""
     return search.expand_query_params(_t(spark, root, "page_views"))
 
 
 def explode_search_params(spark, root):
+    """Browse URLs as one row per search text and result page pair."""
     return search.explode_search_params(_t(spark, root, "page_views"))
 
 
 def top_search_terms(spark, root):
+    """The 100 most visited normalised search terms."""
     return search.top_search_terms(_t(spark, root, "page_views"))
 
 
 def search_terms_by_topic(spark, root):
+    """Visits per topic filter and search term."""
     return search.search_terms_by_topic(_t(spark, root, "page_views"), _t(spark, root, "topics"))
 
 
 def search_paging_depth(spark, root):
+    """Visits per browse result-page number."""
     return search.search_paging_depth(_t(spark, root, "page_views"))
 
 
 def approx_distinct_urls_daily(spark, root):
+    """Estimated distinct URLs viewed per UTC day."""
     return approx.approx_distinct_urls_daily(_t(spark, root, "page_views"))
 
 
 def approx_top_pages(spark, root):
+    """The 100 most viewed page paths."""
     return approx.approx_top_pages(_t(spark, root, "page_views"))
 
 
@@ -343,34 +405,42 @@ def approx_top_pages(spark, root):
 
 
 def download_daily_counts(spark, root):
+    """Downloads, downloaders and learning objects per UTC day."""
     return activity.download_daily_counts(_t(spark, root, "downloads"))
 
 
 def object_download_counts(spark, root):
+    """Downloads, downloaders, first and last download per learning object."""
     return activity.object_download_counts(_t(spark, root, "downloads"))
 
 
 def user_download_activity(spark, root):
+    """Downloads, objects, first and last download per user."""
     return activity.user_download_activity(_t(spark, root, "downloads"))
 
 
 def object_rating_summary(spark, root):
+    """Rating counts, mean valid score and comments per rated version."""
     return activity.object_rating_summary(_t(spark, root, "ratings"), _t(spark, root, "objects"))
 
 
 def access_group_counts(spark, root):
+    """Registry users per access group."""
     return activity.access_group_counts(_t(spark, root, "card_users"))
 
 
 def organization_user_counts(spark, root):
+    """Registry users per organization, named."""
     return activity.organization_user_counts(_t(spark, root, "card_users"), _t(spark, root, "organizations"))
 
 
 def card_resource_org_counts(spark, root):
+    """Registry resources per listed organization, named."""
     return activity.card_resource_org_counts(_t(spark, root, "card_resources"), _t(spark, root, "organizations"))
 
 
 def unresolved_reference_audit(spark, root):
+    """Topic, tag and organization references that resolve to nothing."""
     return audits.unresolved_reference_audit(
         _t(spark, root, "objects_index"),
         _t(spark, root, "objects"),
@@ -383,6 +453,7 @@ def unresolved_reference_audit(spark, root):
 
 
 def source_readiness(spark, root):
+    """Row counts of the required source tables and whether each is empty."""
     return audits.source_readiness(audits.read_sources(spark, root))
 
 
@@ -390,11 +461,13 @@ def source_readiness(spark, root):
 
 
 def page_views_ingest(spark, root):
+    """Validated page views written as a date-partitioned table, read back."""
     written, _ = ingest_page_views(spark, table_path(root, "page_views"), run_folder(spark, "page_views_ingest"))
     return written
 
 
 def detail_report_csv_export(spark, root):
+    """The detail report written as CSV and read back as text."""
     report = detail_views_report(spark, root)
     columns = report.columns
     path = export.export_table(report, run_folder(spark, "detail_report_csv"), "csv")
@@ -402,6 +475,7 @@ def detail_report_csv_export(spark, root):
 
 
 def collection_views_stream(spark, root):
+    """Views per collection landing page kept up to date by a stream."""
     out = run_folder(spark, "collection_views_stream")
     query = streams.start_collection_views(spark, root, _t(spark, root, "collections"), out, glob="page_views.parquet")
     streams.run_until_caught_up(query)
@@ -409,6 +483,7 @@ def collection_views_stream(spark, root):
 
 
 def detail_views_stream(spark, root):
+    """Released detail-page views per cuid kept up to date by a stream."""
     out = run_folder(spark, "detail_views_stream")
     query = streams.start_detail_views(spark, root, _t(spark, root, "objects_index"), out, glob="page_views.parquet")
     streams.run_until_caught_up(query)
@@ -416,6 +491,7 @@ def detail_views_stream(spark, root):
 
 
 def daily_page_views_stream(spark, root):
+    """Views per UTC day and page path kept up to date by a stream."""
     out = run_folder(spark, "daily_page_views_stream")
     query = streams.start_daily_page_views(spark, root, out, glob="page_views.parquet")
     streams.run_until_caught_up(query)
@@ -423,6 +499,7 @@ def daily_page_views_stream(spark, root):
 
 
 def download_counts_stream(spark, root):
+    """Downloads and last download per cuid kept up to date by a stream."""
     out = run_folder(spark, "download_counts_stream")
     query = streams.start_download_counts(spark, root, out, glob="downloads.parquet")
     streams.run_until_caught_up(query)
@@ -458,8 +535,10 @@ def daily_object_views_upsert(spark, root):
 
 
 def author_download_counts(spark, root):
+    """Downloads, downloaders and objects per released author."""
     return activity.author_download_counts(_t(spark, root, "downloads"), _t(spark, root, "objects_index"))
 
 
 def rating_daily_counts(spark, root):
+    """Ratings, valid scores, mean score and raters per UTC day."""
     return activity.rating_daily_counts(_t(spark, root, "ratings"))
