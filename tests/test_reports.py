@@ -217,3 +217,38 @@ def test_released_views_by_cuid_range(spark):
     pv = spark.createDataFrame(rows, schemas.PAGE_VIEWS)
     got = released_views_by_cuid(pv, index, "2024-01-01", "2024-01-31").collect()
     assert [(r["lo_cuid"], r["views"]) for r in got] == [("c1", 1)]
+
+
+WRITING_JOBS = {
+    "page_views_ingest",
+    "detail_report_csv_export",
+    "collection_views_stream",
+    "detail_views_stream",
+    "daily_page_views_stream",
+    "download_counts_stream",
+    "daily_object_views_upsert",
+}
+
+
+def test_no_job_plans_a_nested_loop_or_python(spark, sf001):
+    import inspect
+
+    from learnview import jobs
+
+    names = [
+        n for n, f in inspect.getmembers(jobs, inspect.isfunction)
+        if f.__module__ == "learnview.jobs" and not n.startswith("_") and n not in WRITING_JOBS
+    ]
+    assert len(names) > 60
+    for name in names:
+        plan = _plan(getattr(jobs, name)(spark, sf001))
+        assert "NestedLoop" not in plan and "Cartesian" not in plan, name
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_collection_filter_reaches_the_scan(spark, sf001):
+    from learnview import jobs
+
+    df = jobs.collection_views_report(spark, sf001)
+    text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "Or(StringStartsWith(page_path,/c/),StringStartsWith(page_path,/collections/))" in text
