@@ -18,8 +18,8 @@ DEFAULT_START = "2015-08-14"
 DEFAULT_END = "today"
 
 _MICROS_PER_DAY = 86_400_000_000
-_DAYS_AGO = re.compile(r"^([0-9]+)daysAgo$")
-_ISO_DAY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+_DAYS_AGO = re.compile(r"^([0-9]+)daysAgo\Z")
+_ISO_DAY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
 
 
 def utc_today() -> dt.date:
@@ -70,38 +70,42 @@ def _instant(day: dt.date, ntz: bool) -> Column:
 
 def date_range_condition(
     df: DataFrame,
-    start: str | dt.date = DEFAULT_START,
-    end: str | dt.date = DEFAULT_END,
+    start_date: str | dt.date | None = None,
+    end_date: str | dt.date | None = None,
     today: dt.date | str | None = None,
     ts_col: str = "ts",
 ) -> Column:
-    """Predicate keeping rows whose UTC date of ``ts_col`` lies in [start, end].
+    """Predicate keeping rows whose UTC date of ``ts_col`` lies in [start_date, end_date].
 
     Both bounds become literal instants (``ts >= start 00:00`` and
     ``ts < end+1 00:00``), which Parquet can use for row-group skipping.
-    A timezone-less timestamp column is taken as already in UTC.
+    A bound that is None excludes nothing, rows without a timestamp included when
+    both are.  A timezone-less timestamp column is taken as already in UTC.
     """
-    lo = resolve_date_bound(start, today)
-    hi = resolve_date_bound(end, today) + dt.timedelta(days=1)
     ntz = isinstance(df.schema[ts_col].dataType, T.TimestampNTZType)
     ts = F.col(ts_col)
-    return (ts >= _instant(lo, ntz)) & (ts < _instant(hi, ntz))
+    kept = F.lit(True)
+    if start_date is not None:
+        kept = kept & (ts >= _instant(resolve_date_bound(start_date, today), ntz))
+    if end_date is not None:
+        kept = kept & (ts < _instant(resolve_date_bound(end_date, today) + dt.timedelta(days=1), ntz))
+    return kept
 
 
 def date_range_filter(
     df: DataFrame,
-    start: str | dt.date = DEFAULT_START,
-    end: str | dt.date = DEFAULT_END,
+    start_date: str | dt.date | None = None,
+    end_date: str | dt.date | None = None,
     today: dt.date | str | None = None,
     ts_col: str = "ts",
 ) -> DataFrame:
     """Rows of ``df`` whose UTC date lies in the closed range; columns unchanged."""
-    return df.where(date_range_condition(df, start, end, today, ts_col))
+    return df.where(date_range_condition(df, start_date, end_date, today, ts_col))
 
 
 # ISO-8601 text as found in stored learning-object versions.
-_PLUS_OFFSET_Z = r"(\+[0-9]{2}:[0-9]{2})Z$"
-_TIME = r"(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.,][0-9]+)?)?(Z|[+-]([01][0-9]|2[0-3]):?[0-5][0-9])?)?$"
+_PLUS_OFFSET_Z = r"(\+[0-9]{2}:[0-9]{2})Z\z"
+_TIME = r"(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.,][0-9]+)?)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?\z"
 _CALENDAR = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME
 _BASIC = r"^[0-9]{8}" + _TIME
 _ORDINAL = r"^[0-9]{4}-[0-9]{3}" + _TIME

@@ -7,6 +7,8 @@ entirely with built-in higher-order functions, so parsing stays in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -102,9 +104,18 @@ def query_params(url: Column | str) -> Column:
             url_decode_lenient(F.regexp_extract(p, r"(?s)^[^=]*=(.*)$", 1)).alias("v"),
         ),
     )
-    keys = F.array_distinct(F.transform(pairs, lambda p: p["k"]))
-    values = F.transform(keys, lambda k: F.transform(F.filter(pairs, lambda p: p["k"] == k), lambda p: p["v"]))
-    return F.map_from_arrays(keys, values)
+
+    def grouped(pairs: Column) -> Column:
+        keys = F.array_distinct(F.transform(pairs, lambda p: p["k"]))
+        values = F.transform(keys, lambda k: F.transform(F.filter(pairs, lambda p: p["k"] == k), lambda p: p["v"]))
+        return F.map_from_arrays(keys, values)
+
+    return bound_once(pairs, grouped)
+
+
+def bound_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once per row, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def path_piece(path: Column | str, index: int) -> Column:

@@ -4,9 +4,9 @@ Every function here takes a ``SparkSession`` and the folder holding the
 source tables (``<root>/<name>.parquet``) and returns a DataFrame.  They are
 thin: they read the tables with their declared schemas and call the
 operators and plans of the library.  Jobs that write (ingest, exports,
-streams, merges) put their output in a fresh folder under the session's
-shared checkpoint folder (:func:`learnview.session.run_folder`) and return
-what they wrote, read back.
+streams, merges) return what they wrote, read back.  They write to ``out_dir``,
+where another call continues; without it each call takes a fresh folder under the
+session's shared checkpoint folder (:func:`learnview.session.run_folder`).
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from learnview.session import run_folder
 from learnview.sources import export
 from learnview.sources.ingest import page_views_ingest as ingest_page_views
 from learnview.sources.responses import report_ingest as flatten_responses
+from learnview.sources.runs import RUN, publish
 from learnview.sources.tables import read_table, table_path
 from learnview.streaming import daily_upsert, streams
 
@@ -155,14 +156,14 @@ def detail_paths(spark, root):
 # --- page-view filters and counts -----------------------------------------------------
 
 
-def date_range_filter(spark, root, start="2024-02-01", end="2024-02-29", today=None):
+def date_range_filter(spark, root, start_date="2024-02-01", end_date="2024-02-29", today=None):
     """Page views in a closed UTC date range (by default February 2024)."""
-    return keep_date_range(_t(spark, root, "page_views"), start, end, today)
+    return keep_date_range(_t(spark, root, "page_views"), start_date, end_date, today)
 
 
-def relative_date_range_filter(spark, root, start="7daysAgo", end="yesterday", today="2024-06-15"):
+def relative_date_range_filter(spark, root, start_date="7daysAgo", end_date="yesterday", today="2024-06-15"):
     """Page views from 7daysAgo to yesterday, resolved against a given today."""
-    return keep_date_range(_t(spark, root, "page_views"), start, end, today)
+    return keep_date_range(_t(spark, root, "page_views"), start_date, end_date, today)
 
 
 def browse_dimension_filter(spark, root):
@@ -301,21 +302,21 @@ def daily_traffic_summary(spark, root):
 # --- the three reports ----------------------------------------------------------------
 
 
-def browse_search_report(spark, root, start="2015-08-14", end="today", today=None):
-    """What visitors searched for on the browse page."""
+def browse_search_report(spark, root, start_date="2015-08-14", end_date="today", today=None, keys=()):
+    """What visitors searched for on the browse page; parameters named in keys get columns."""
     return reports.browse_search_report(
-        _t(spark, root, "page_views"), _t(spark, root, "topics"), _t(spark, root, "tags"), start, end, today
+        _t(spark, root, "page_views"), _t(spark, root, "topics"), _t(spark, root, "tags"), start_date, end_date, today, keys
     )
 
 
-def browse_search_report_wide(spark, root, start="2015-08-14", end="today", today=None):
+def browse_search_report_wide(spark, root, start_date="2015-08-14", end_date="today", today=None):
     """The browse report with one column per query parameter found."""
     return reports.browse_search_report_wide(
-        _t(spark, root, "page_views"), _t(spark, root, "topics"), _t(spark, root, "tags"), start, end, today
+        _t(spark, root, "page_views"), _t(spark, root, "topics"), _t(spark, root, "tags"), start_date, end_date, today
     )
 
 
-def detail_views_report(spark, root, start="2015-08-14", end="today", today=None):
+def detail_views_report(spark, root, start_date="2015-08-14", end_date="today", today=None):
     """Views per released learning object joined to its stored versions."""
     return reports.detail_views_report(
         _t(spark, root, "page_views"),
@@ -323,15 +324,15 @@ def detail_views_report(spark, root, start="2015-08-14", end="today", today=None
         _t(spark, root, "objects"),
         _t(spark, root, "topics"),
         _t(spark, root, "tags"),
-        start,
-        end,
+        start_date,
+        end_date,
         today,
     )
 
 
-def collection_views_report(spark, root, start="2015-08-14", end="today", today=None):
+def collection_views_report(spark, root, start_date="2015-08-14", end_date="today", today=None):
     """Views of each collection landing-page form."""
-    return reports.collection_views_report(_t(spark, root, "page_views"), _t(spark, root, "collections"), start, end, today)
+    return reports.collection_views_report(_t(spark, root, "page_views"), _t(spark, root, "collections"), start_date, end_date, today)
 
 
 def browse_report_from_responses(spark, root):
@@ -357,9 +358,13 @@ def collection_report_from_responses(spark, root):
     return reports.collection_report_from_responses(_t(spark, root, "report_responses"), _t(spark, root, "collections"))
 
 
-def report_ingest(spark, root):
-    """Saved report-service responses flattened to one row per reported value."""
-    rows, _ = flatten_responses(_t(spark, root, "report_responses"))
+def report_ingest(spark, root, out_dir=None):
+    """Saved report-service responses flattened to one row per reported value.
+
+    Responses whose body is not valid JSON are written to ``<out_dir>/quarantine``.
+    """
+    rows, quarantine = flatten_responses(_t(spark, root, "report_responses"))
+    publish(quarantine.select("response_id"), f"{out_dir or run_folder(spark, 'report_ingest')}/quarantine")
     return rows
 
 
@@ -460,9 +465,9 @@ def source_readiness(spark, root):
 # --- jobs that write ------------------------------------------------------------------
 
 
-def page_views_ingest(spark, root):
+def page_views_ingest(spark, root, out_dir=None):
     """Validated page views written as a date-partitioned table, read back."""
-    written, _ = ingest_page_views(spark, table_path(root, "page_views"), run_folder(spark, "page_views_ingest"))
+    written, _ = ingest_page_views(spark, table_path(root, "page_views"), out_dir or run_folder(spark, "page_views_ingest"))
     return written
 
 
@@ -474,39 +479,39 @@ def detail_report_csv_export(spark, root):
     return export.read_csv_export(spark, path, columns)
 
 
-def collection_views_stream(spark, root):
+def collection_views_stream(spark, root, out_dir=None):
     """Views per collection landing page kept up to date by a stream."""
-    out = run_folder(spark, "collection_views_stream")
-    query = streams.start_collection_views(spark, root, _t(spark, root, "collections"), out, glob="page_views.parquet")
+    out = out_dir or run_folder(spark, "collection_views_stream")
+    query = streams.start_collection_views(spark, table_path(root, "page_views"), _t(spark, root, "collections"), out)
     streams.run_until_caught_up(query)
     return streams.collection_views_table(spark, out)
 
 
-def detail_views_stream(spark, root):
+def detail_views_stream(spark, root, out_dir=None):
     """Released detail-page views per cuid kept up to date by a stream."""
-    out = run_folder(spark, "detail_views_stream")
-    query = streams.start_detail_views(spark, root, _t(spark, root, "objects_index"), out, glob="page_views.parquet")
+    out = out_dir or run_folder(spark, "detail_views_stream")
+    query = streams.start_detail_views(spark, table_path(root, "page_views"), _t(spark, root, "objects_index"), out)
     streams.run_until_caught_up(query)
     return streams.detail_views_table(spark, out)
 
 
-def daily_page_views_stream(spark, root):
+def daily_page_views_stream(spark, root, out_dir=None):
     """Views per UTC day and page path kept up to date by a stream."""
-    out = run_folder(spark, "daily_page_views_stream")
-    query = streams.start_daily_page_views(spark, root, out, glob="page_views.parquet")
+    out = out_dir or run_folder(spark, "daily_page_views_stream")
+    query = streams.start_daily_page_views(spark, table_path(root, "page_views"), out)
     streams.run_until_caught_up(query)
     return streams.daily_page_views_table(spark, out)
 
 
-def download_counts_stream(spark, root):
+def download_counts_stream(spark, root, out_dir=None):
     """Downloads and last download per cuid kept up to date by a stream."""
-    out = run_folder(spark, "download_counts_stream")
-    query = streams.start_download_counts(spark, root, out, glob="downloads.parquet")
+    out = out_dir or run_folder(spark, "download_counts_stream")
+    query = streams.start_download_counts(spark, table_path(root, "downloads"), out)
     streams.run_until_caught_up(query)
     return streams.download_counts_table(spark, out)
 
 
-def daily_object_views_upsert(spark, root):
+def daily_object_views_upsert(spark, root, out_dir=None):
     """Fill the daily table by merging out-of-order, overlapping and repeated date ranges.
 
     The data's date span is merged as its second half, then its first half,
@@ -527,7 +532,7 @@ def daily_object_views_upsert(spark, root):
         (max(lo, mid - dt.timedelta(days=15)), min(hi, mid + dt.timedelta(days=15))),
         (max(lo, hi - dt.timedelta(days=6)), hi),
     ]
-    target = run_folder(spark, "daily_object_views") + "/table"
+    target = (out_dir or run_folder(spark, "daily_object_views")) + "/table"
     for start, end in runs:
         if start <= end:
             daily_upsert.merge_daily_object_views(pv, index, target, start, end)
@@ -542,3 +547,57 @@ def author_download_counts(spark, root):
 def rating_daily_counts(spark, root):
     """Ratings, valid scores, mean score and raters per UTC day."""
     return activity.rating_daily_counts(_t(spark, root, "ratings"))
+
+
+# --- accounts, files and submissions ---------------------------------------------------
+
+
+def users_table(spark, root):
+    """Site user accounts with ids as hex."""
+    return catalog.users_table(_t(spark, root, "users"))
+
+
+def files_table(spark, root):
+    """Stored files with their extension."""
+    return catalog.files_table(_t(spark, root, "files"))
+
+
+def submissions_table(spark, root):
+    """Submissions of learning objects to collections."""
+    return catalog.submissions_table(_t(spark, root, "submissions"))
+
+
+def account_activity(spark, root):
+    """Released objects, downloads, ratings and activity dates of every account."""
+    return activity.account_activity(
+        _t(spark, root, "users"), _t(spark, root, "objects_index"), _t(spark, root, "downloads"), _t(spark, root, "ratings")
+    )
+
+
+def submission_review_status(spark, root):
+    """Submitted learning objects per collection and review status."""
+    return activity.submission_review_status(_t(spark, root, "submissions"), _t(spark, root, "objects"))
+
+
+def download_retention_cohorts(spark, root):
+    """Users who download again in later months, by the month of their first download."""
+    return activity.download_retention_cohorts(_t(spark, root, "downloads"))
+
+
+def traffic_reports_run(spark, root, start_date="2015-08-14", end_date="today", today=None, keys=(), out_dir=None):
+    """Write the three traffic reports for a date range, unless a source is empty or unreadable."""
+    audits.check_source_readiness(spark, root, audits.REPORT_SOURCES)
+    out = out_dir or run_folder(spark, "traffic_reports")
+    bounds = {"start_date": start_date, "end_date": end_date, "today": today}
+    tables = {
+        "browse": (browse_search_report(spark, root, **bounds, keys=keys), "visits"),
+        "detail": (detail_views_report(spark, root, **bounds), "views"),
+        "collection": (collection_views_report(spark, root, **bounds), "views"),
+    }
+    totals = []
+    for name, (report, metric) in tables.items():
+        number = publish(report, f"{out}/{name}")
+        written = spark.read.schema(report.schema).parquet(f"{out}/{name}/{RUN}={number}")
+        total = F.coalesce(F.sum(metric), F.lit(0)).cast("long")
+        totals.append(written.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows"), total.alias("total")))
+    return totals[0].unionByName(totals[1]).unionByName(totals[2])

@@ -9,12 +9,14 @@ aggregation runs before any join with the catalogue.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnview.functions.dates import DEFAULT_END, DEFAULT_START, date_range_filter
+from learnview.functions.dates import date_range_filter
 from learnview.functions.urls import (
+    bound_once,
     browse_url_condition,
     clean_query_condition,
     full_url,
@@ -30,15 +32,15 @@ ERROR_PAGE = "/unauthorized"
 def page_view_report(
     page_views: DataFrame,
     dimension: str = PATH,
-    start: str | dt.date = DEFAULT_START,
-    end: str | dt.date = DEFAULT_END,
+    start_date: str | dt.date | None = None,
+    end_date: str | dt.date | None = None,
     today: dt.date | str | None = None,
     predicate: Column | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Views per page path (``pagePath``) or per full URL (``pagePathPlusQueryString``).
 
-    Views whose UTC date lies in [start, end] count, repeats included.
+    Views whose UTC date lies in [start_date, end_date] count, repeats included.
     ``predicate`` filters on the dimension column, named ``out`` (default
     ``page_path`` or ``url``); it is applied before aggregating.
     """
@@ -50,7 +52,7 @@ def page_view_report(
         dim = full_url("page_path", "page_query")
     else:
         raise ValueError(f"unknown report dimension {dimension!r}")
-    rows = date_range_filter(page_views, start, end, today).select(dim.alias(out))
+    rows = date_range_filter(page_views, start_date, end_date, today).select(dim.alias(out))
     if predicate is not None:
         rows = rows.where(predicate)
     return rows.groupBy(out).agg(F.count(F.lit(1)).alias("views"))
@@ -84,13 +86,13 @@ def clean_browse_urls(page_views: DataFrame) -> DataFrame:
 
 def browse_urls(
     page_views: DataFrame,
-    start: str | dt.date = DEFAULT_START,
-    end: str | dt.date = DEFAULT_END,
+    start_date: str | dt.date | None = None,
+    end_date: str | dt.date | None = None,
     today: dt.date | str | None = None,
 ) -> DataFrame:
     """``(url, visits)`` of in-range browse-page URLs kept by the browse and query rules."""
     cond = browse_url_condition(F.col("url")) & clean_query_condition(F.col("url"))
-    return page_view_report(page_views, PATH_AND_QUERY, start, end, today, cond).withColumnRenamed(
+    return page_view_report(page_views, PATH_AND_QUERY, start_date, end_date, today, cond).withColumnRenamed(
         "views", "visits"
     )
 
@@ -111,81 +113,77 @@ def detail_paths(objects_index: DataFrame) -> DataFrame:
     return rel.select("cuid", "username", F.concat(F.lit("/details/"), "username", F.lit("/"), "cuid").alias("path"))
 
 
-def _released_keys(objects_index: DataFrame) -> DataFrame:
-    """Distinct lower-cased ``(author, cuid)`` of released entries with both parts present."""
-    rel = released_authors(objects_index).where(F.col("cuid").isNotNull() & F.col("username").isNotNull())
-    return rel.select(F.lower("username").alias("_author"), F.lower("cuid").alias("_cuid")).distinct()
+class ReleasedKeys(NamedTuple):
+    """What follows ``/details/`` on the pages of released entries, ready to be looked up."""
+
+    keys: DataFrame
+    """Distinct lower-cased ``author/cuid`` in column ``_key``."""
+    cuid_lengths: list[int]
+    """Lengths of the cuids of keys whose only ``/`` is the one between their parts."""
+    key_lengths: list[int]
+    """Lengths of the other keys."""
 
 
-def _key_shape(keys: DataFrame) -> tuple[list[int], bool]:
-    """Distinct cuid lengths of the released keys and whether any key holds a ``/``.
+def released_keys(objects_index: DataFrame) -> ReleasedKeys:
+    """Keys of released entries with both parts present, and their few distinct lengths.
 
-    One small aggregate over the catalogue; its result has at most one row
-    per distinct cuid length.
+    The lengths come from one small aggregate over the catalogue.
     """
-    shape = (
-        keys.groupBy(F.length("_cuid").alias("n"))
-        .agg(F.max(F.col("_author").contains("/") | F.col("_cuid").contains("/")).alias("slash"))
-        .collect()
+    rel = released_authors(objects_index).where(F.col("cuid").isNotNull() & F.col("username").isNotNull())
+    author, cuid = F.lower("username"), F.lower("cuid")
+    keys = rel.select(F.concat(author, F.lit("/"), cuid).alias("_key"), author.alias("_a"), cuid.alias("_c")).distinct()
+    plain = ~F.col("_a").contains("/") & ~F.col("_c").contains("/")
+    length = F.when(plain, F.length("_c")).otherwise(F.length("_key"))
+    shapes = keys.select(plain.alias("plain"), length.alias("n")).distinct().collect()
+    return ReleasedKeys(
+        keys.select("_key").distinct(),
+        sorted(r["n"] for r in shapes if r["plain"]),
+        sorted(r["n"] for r in shapes if not r["plain"]),
     )
-    return sorted(r["n"] for r in shape), any(r["slash"] for r in shape)
 
 
-def _candidate_keys(path: Column, lengths: list[int]) -> Column:
-    """``array<struct<_author, _cuid>>`` of every key a detail path inside ``path`` could have.
+def _candidate_keys(path: Column, released: ReleasedKeys) -> Column:
+    """``array<string>`` of every key that the detail path of ``path`` could have.
 
-    The detail path ``/details/<author>/<cuid>`` can only sit inside a path
-    where a ``/``-piece equals ``details``: the next piece must equal the
-    author and the one after must start with the cuid.  For each such
-    position and each catalogue cuid length the prefix of the following
-    piece is a candidate cuid.
+    A detail path can only sit where a whole ``/``-piece after the first is
+    ``details``.  What follows there begins with the key, so its beginnings of
+    the lengths that keys have are all there is to look up.
     """
-    pieces = F.split(F.lower(path), "/")
-    positions = F.filter(
-        F.sequence(F.lit(0), F.greatest(F.size(pieces) - 3, F.lit(0))),
-        lambda i: (i + 2 < F.size(pieces)) & (F.get(pieces, i) == DETAIL_PIECE),
-    )
-    def long_enough(n: int):
-        return lambda i: F.length(F.get(pieces, i + 2)) >= n
 
-    def key_of(n: int):
-        return lambda i: F.struct(
-            F.get(pieces, i + 1).alias("_author"), F.substring(F.get(pieces, i + 2), 1, n).alias("_cuid")
-        )
+    def beginnings(rest: Column) -> Column:
+        author = F.length(F.substring_index(rest, "/", 1))
+        lengths = [author + F.lit(1 + n) for n in released.cuid_lengths] + [F.lit(n) for n in released.key_lengths]
+        return F.transform(F.array(*lengths), lambda n: F.substr(rest, F.lit(1), n))
 
-    per_length = [F.transform(F.filter(positions, long_enough(n)), key_of(n)) for n in lengths]
-    return F.concat(*per_length) if len(per_length) > 1 else per_length[0]
+    def candidates(pieces: Column) -> Column:
+        last = F.size(pieces) - 1
+        places = F.filter(F.sequence(F.lit(0), last), lambda i: (i > 0) & (i < last) & (F.get(pieces, i) == DETAIL_PIECE))
+        rests = F.transform(places, lambda i: F.array_join(F.slice(pieces, i + 2, last), "/"))
+        return F.array_distinct(F.flatten(F.transform(rests, beginnings)))
 
+    return bound_once(F.split(F.lower(path), "/"), candidates)
 
-def released_page_paths(rows: DataFrame, objects_index: DataFrame, path_col: str = "page_path") -> DataFrame:
+
+def released_page_paths(
+    rows: DataFrame, objects_index: DataFrame | ReleasedKeys, path_col: str = "page_path"
+) -> DataFrame:
     """Rows whose path, lower-cased, contains the lower-cased detail path of a released entry.
 
-    The containment test runs as an exact equi-join without a nested loop:
-    each row emits its candidate ``(author, cuid)`` keys
-    (:func:`_candidate_keys`), a semi-join keeps the candidates that are
-    released keys, and the matching rows are de-duplicated, so a row matching
-    several entries appears once.  ``rows`` must not hold identical rows
-    (give them a key column, such as a count or a position).  Authors or cuids
-    containing ``/`` cannot be split into pieces; those rare entries use a
-    literal containment join.  Containment admits more than the page itself:
-    ``/details/u/c1`` also admits ``/details/u/c11`` and ``/x/details/U/c1/2``.
+    The containment test runs as an exact equi-join: each row emits its
+    candidate keys (:func:`_candidate_keys`), a semi-join keeps those that are
+    released, and the matching rows are de-duplicated, so a row matching several
+    entries appears once.  ``rows`` must not hold identical rows (give them a
+    key column, such as a count or a position).  Containment admits more than
+    the page itself: ``/details/u/c1`` also admits ``/details/u/c11`` and
+    ``/x/details/U/c1/2``.
     """
-    keys = _released_keys(objects_index)
-    lengths, any_slash = _key_shape(keys)
-    if not lengths:
+    released = objects_index if isinstance(objects_index, ReleasedKeys) else released_keys(objects_index)
+    if not released.cuid_lengths and not released.key_lengths:
         return rows.where(F.lit(False))
-    slash = F.col("_author").contains("/") | F.col("_cuid").contains("/")
+    columns = [F.col(f"`{c}`") for c in rows.columns]
     detail = rows.where(F.lower(F.col(path_col)).contains("/" + DETAIL_PIECE + "/"))
-    candidates = detail.select(*[F.col(f"`{c}`") for c in rows.columns], F.explode(_candidate_keys(F.col(path_col), lengths)).alias("_k"))
-    candidates = candidates.select(*[F.col(f"`{c}`") for c in rows.columns], "_k._author", "_k._cuid")
-    matched = candidates.join(keys.where(~slash), ["_author", "_cuid"], "left_semi").select(
-        *[F.col(f"`{c}`") for c in rows.columns]
-    )
-    if any_slash:
-        target = F.concat(F.lit("/" + DETAIL_PIECE + "/"), F.col("_author"), F.lit("/"), F.col("_cuid"))
-        literal = detail.join(keys.where(slash), F.lower(F.col(path_col)).contains(target), "left_semi")
-        matched = matched.unionByName(literal)
-    return matched.distinct()
+    candidates = detail.select(*columns, F.explode(_candidate_keys(F.col(path_col), released)).alias("_key"))
+    return candidates.join(released.keys, "_key", "left_semi").select(*columns).distinct()
 
 
 def released_objects_without_views(objects_index: DataFrame, page_views: DataFrame) -> DataFrame:
@@ -195,26 +193,20 @@ def released_objects_without_views(objects_index: DataFrame, page_views: DataFra
         .where(F.col("cuid").isNotNull() & F.col("username").isNotNull())
         .distinct()
     )
-    keys = _released_keys(objects_index)
-    lengths, any_slash = _key_shape(keys)
-    if not lengths:
+    released = released_keys(objects_index)
+    if not released.cuid_lengths and not released.key_lengths:
         return pairs
     paths = page_views.select("page_path").where(F.lower("page_path").contains("/" + DETAIL_PIECE + "/")).distinct()
-    seen = paths.select(F.explode(_candidate_keys(F.col("page_path"), lengths)).alias("_k")).select("_k.*").distinct()
-    if any_slash:
-        slashed = keys.where(F.col("_author").contains("/") | F.col("_cuid").contains("/"))
-        target = F.concat(F.lit("/" + DETAIL_PIECE + "/"), F.col("_author"), F.lit("/"), F.col("_cuid"))
-        literal = slashed.join(paths, F.lower("page_path").contains(target), "left_semi")
-        seen = seen.unionByName(literal)
-    cond = (F.lower(pairs["username"]) == seen["_author"]) & (F.lower(pairs["cuid"]) == seen["_cuid"])
-    return pairs.join(seen, cond, "left_anti").select("cuid", "username")
+    seen = paths.select(F.explode(_candidate_keys(F.col("page_path"), released)).alias("_key")).distinct()
+    key = F.lower(F.concat("username", F.lit("/"), "cuid"))
+    return pairs.join(seen, key == F.col("_key"), "left_anti").select("cuid", "username")
 
 
 def released_views_by_cuid(
     page_views: DataFrame,
     objects_index: DataFrame,
-    start: str | dt.date = DEFAULT_START,
-    end: str | dt.date = DEFAULT_END,
+    start_date: str | dt.date | None = None,
+    end_date: str | dt.date | None = None,
     today: dt.date | str | None = None,
 ) -> DataFrame:
     """``(lo_cuid, views)``: in-range views of released detail pages per cuid.
@@ -222,7 +214,7 @@ def released_views_by_cuid(
     Paths admitted by :func:`released_page_paths`, minus ``/unauthorized``
     pages, keyed by their fourth ``/``-piece (all versions and sub-pages add up).
     """
-    pv = date_range_filter(page_views, start, end, today)
+    pv = date_range_filter(page_views, start_date, end_date, today)
     counts = (
         pv.select("page_path")
         .where(F.lower("page_path").contains("/" + DETAIL_PIECE + "/") & ~F.col("page_path").contains(ERROR_PAGE))
@@ -274,13 +266,13 @@ def collection_page_condition(path: Column) -> Column:
 def collection_pages(
     page_views: DataFrame,
     collections: DataFrame,
-    start: str | dt.date = DEFAULT_START,
-    end: str | dt.date = DEFAULT_END,
+    start_date: str | dt.date | None = None,
+    end_date: str | dt.date | None = None,
     today: dt.date | str | None = None,
 ) -> DataFrame:
     """``(page_path, collection, views)`` for paths exactly equal to a landing page."""
     counts = page_view_report(
-        page_views, PATH, start, end, today, collection_page_condition(F.col("page_path"))
+        page_views, PATH, start_date, end_date, today, collection_page_condition(F.col("page_path"))
     )
     return counts.join(collection_paths(collections), "page_path").select("page_path", "collection", "views")
 

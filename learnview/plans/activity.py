@@ -158,3 +158,68 @@ def rating_daily_counts(ratings: DataFrame) -> DataFrame:
             F.countDistinct("user").alias("raters"),
         )
     )
+
+
+def account_activity(users: DataFrame, objects_index: DataFrame, downloads: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``_id, username, name, released_objects, downloads, ratings, first_activity, last_activity`` per account.
+
+    Accounts without activity are included with zero counts.  Downloads are
+    matched by the bytes of the id, ratings by its hex text in any case, released
+    objects by the exact username.
+    """
+    released = (
+        objects_index.where((F.col("status") == "released") & F.col("author.username").isNotNull())
+        .groupBy(F.col("author.username").alias("username"))
+        .agg(F.count_distinct("cuid").alias("released_objects"))
+    )
+    events = downloads.select(
+        F.lower(F.hex("downloadedBy")).alias("_id"), F.lit(1).alias("download"), F.lit(0).alias("rating"), F.col("timestamp").alias("at")
+    ).unionByName(ratings.select(F.lower("user").alias("_id"), F.lit(0).alias("download"), F.lit(1).alias("rating"), F.col("date").alias("at")))
+    totals = events.where(F.col("_id").isNotNull()).groupBy("_id").agg(
+        F.sum("download").alias("downloads"),
+        F.sum("rating").alias("ratings"),
+        F.min("at").alias("first_activity"),
+        F.max("at").alias("last_activity"),
+    )
+    accounts = users.select(F.lower(F.hex("_id")).alias("_id"), "username", "name")
+    zero = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("released_objects", "downloads", "ratings")]
+    return (
+        accounts.join(totals, "_id", "left").join(released, "username", "left")
+        .select("_id", "username", "name", *zero, "first_activity", "last_activity")
+    )
+
+
+def submission_review_status(submissions: DataFrame, objects: DataFrame) -> DataFrame:
+    """``collection, status, objects, submissions, first_submitted, last_submitted`` of submitted objects.
+
+    The status is that of the stored version with exactly the submitted id, null
+    when there is none.
+    """
+    statuses = objects.select(F.lower(F.hex("_id")).alias("learningObjectId"), "status")
+    rows = submissions.where(F.col("learningObjectId").isNotNull()).join(statuses, "learningObjectId", "left")
+    return rows.groupBy("collection", "status").agg(
+        F.count_distinct("learningObjectId").alias("objects"),
+        F.count("*").alias("submissions"),
+        F.min("timestamp").alias("first_submitted"),
+        F.max("timestamp").alias("last_submitted"),
+    )
+
+
+def download_retention_cohorts(downloads: DataFrame) -> DataFrame:
+    """``cohort_month, months_since, cohort_users, active_users`` by the UTC month of a user's first download.
+
+    Only downloads with a time and a 12-byte user id count.
+    """
+    month = F.trunc(utc_date("timestamp"), "month")
+    active = (
+        downloads.where((F.octet_length("downloadedBy") == 12) & F.col("timestamp").isNotNull())
+        .select("downloadedBy", month.alias("month"))
+        .distinct()
+    )
+    first = active.groupBy("downloadedBy").agg(F.min("month").alias("cohort_month"))
+    months = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = active.join(first, "downloadedBy").groupBy("cohort_month", months.cast("int").alias("months_since")).agg(
+        F.count("*").alias("active_users")
+    )
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_users"))
+    return counts.join(sizes, "cohort_month").select("cohort_month", "months_since", "cohort_users", "active_users")

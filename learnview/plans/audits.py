@@ -23,6 +23,8 @@ REQUIRED_SOURCES = (
     "collections",
     "card_users",
 )
+#: What the traffic reports refuse to start without.
+REPORT_SOURCES = (*REQUIRED_SOURCES, "users", "submissions")
 
 
 def _list_refs(df: DataFrame, table: str, column: str, target: str) -> DataFrame:

@@ -8,6 +8,7 @@ returns a DataFrame with a fixed schema, empty when nothing matches.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,12 @@ def _param(params: Column, key: str) -> Column:
 
 
 def search_rows(
-    urls: DataFrame, topics: DataFrame, tags: DataFrame, keep: tuple[str, ...] = (), key: tuple[str, ...] = ("url",)
+    urls: DataFrame,
+    topics: DataFrame,
+    tags: DataFrame,
+    keep: tuple[str, ...] = (),
+    key: tuple[str, ...] = ("url",),
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Split search URLs into report rows.
 
@@ -45,8 +51,14 @@ def search_rows(
     gives one row per pair of its ``text`` values and ``currPage`` values (a
     missing key gives one null), each carrying the URL's visits.  ``topics``
     and ``tags`` values are resolved to names (null when absent) and all other
-    parameters go to ``params``.  Lists are resolved before exploding.
+    parameters go to ``params``, except those named in ``keys``: each has a
+    column of its own with its list of values, null when absent.  Lists are
+    resolved before exploding.
     """
+    own = [k for k in dict.fromkeys(keys) if k not in SEARCH_KEYS]
+    if clash := {k.lower() for k in own} & {c.lower() for c in (*SEARCH_KEYS, *keep, "params", "visits")}:
+        raise ValueError(f"parameters that would clash with other columns: {sorted(clash)}")
+    named_columns = [F.col(f"_own{i}").alias(k) for i, k in enumerate(own)]
     q = F.col("_q")
     carried = tuple(dict.fromkeys((*key, *keep)))
     parsed = urls.select(*carried, "visits", query_params("url").alias("_q")).select(
@@ -55,13 +67,14 @@ def search_rows(
         _param(q, "currPage").alias("_page"),
         _param(q, "topics").alias("topics"),
         _param(q, "tags").alias("tags"),
-        F.map_filter(q, lambda k, v: ~k.isin(*SEARCH_KEYS)).alias("params"),
+        F.map_filter(q, lambda k, v: ~k.isin(*SEARCH_KEYS, *own)).alias("params"),
+        *[_param(q, k).alias(f"_own{i}") for i, k in enumerate(own)],
         "visits",
     )
     named = map_topics_and_tags(parsed, lookup_table(topics), lookup_table(tags), list(key))
-    by_text = named.select(*keep, F.explode_outer("_text").alias("text"), "_page", "topics", "tags", "params", "visits")
+    by_text = named.select(*keep, F.explode_outer("_text").alias("text"), "_page", "topics", "tags", "params", "visits", *[f"_own{i}" for i in range(len(own))])
     return by_text.select(
-        *keep, "text", F.explode_outer("_page").alias("currPage"), "topics", "tags", "params", "visits"
+        *keep, "text", F.explode_outer("_page").alias("currPage"), "topics", "tags", *named_columns, "params", "visits"
     )
 
 
@@ -69,45 +82,46 @@ def browse_search_report(
     page_views: DataFrame,
     topics: DataFrame,
     tags: DataFrame,
-    start: str | dt.date = DEFAULT_START,
-    end: str | dt.date = DEFAULT_END,
+    start_date: str | dt.date = DEFAULT_START,
+    end_date: str | dt.date = DEFAULT_END,
     today: dt.date | str | None = None,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """What visitors searched for: ``text, currPage, topics, tags, params, visits``.
 
-    Views in [start, end] are counted per full URL; URLs mentioning ``browse``
+    Query parameters named in ``keys`` become columns before ``params``.
+
+    Views in [start_date, end_date] are counted per full URL; URLs mentioning ``browse``
     and not ``localhost`` (ignoring case) with a usable query are parsed.
     URLs with equal parameters stay separate rows; there is no url column.
     """
-    return search_rows(browse_urls(page_views, start, end, today), topics, tags)
+    return search_rows(browse_urls(page_views, start_date, end_date, today), topics, tags, keys=keys)
 
 
 def browse_search_report_wide(
     page_views: DataFrame,
     topics: DataFrame,
     tags: DataFrame,
-    start: str | dt.date = DEFAULT_START,
-    end: str | dt.date = DEFAULT_END,
+    start_date: str | dt.date = DEFAULT_START,
+    end_date: str | dt.date = DEFAULT_END,
     today: dt.date | str | None = None,
-    max_keys: int = 1000,
 ) -> DataFrame:
     """The browse report with one column per query-parameter name found in the data.
 
     ``text`` and ``currPage`` are exploded scalars, ``topics`` and ``tags``
     resolved lists, every other key a list column.  Parameter names are
     discovered with a distributed distinct over the per-URL table, which is
-    checkpointed first so the page views are scanned once; more than
-    ``max_keys`` names is an error, since visitors choose them.  Names that clash, ignoring case, with
-    an earlier name or with ``visits`` get a numeric suffix.
+    checkpointed first so the page views are scanned once.  The names become the
+    schema, so they reach the driver; visitors can invent many, and ``keys`` of
+    :func:`browse_search_report` gives columns of the caller's choice instead.
+    Names that clash, ignoring case, with an earlier name or with ``visits`` get a numeric suffix.
     """
-    urls = browse_urls(page_views, start, end, today)
+    urls = browse_urls(page_views, start_date, end_date, today)
     checkpoint_root(page_views.sparkSession)
     # Parameter names decide the output columns, so the parsed URLs are read
     # twice; a checkpoint keeps that to one scan of the page views.
     parsed = urls.select("url", "visits", query_params("url").alias("_q")).checkpoint(eager=True)
-    found = parsed.select(F.explode(F.map_keys("_q")).alias("k")).distinct().limit(max_keys + 1).collect()
-    if len(found) > max_keys:
-        raise ValueError(f"more than {max_keys} query parameter names; raise max_keys to widen")
+    found = parsed.select(F.explode(F.map_keys("_q")).alias("k")).distinct().collect()
     names = sorted({r["k"] for r in found} | {"text", "currPage"})
     used = {"visits", "_q"}
     columns: list[tuple[str, str]] = []
@@ -150,8 +164,8 @@ def detail_views_report(
     objects: DataFrame,
     topics: DataFrame,
     tags: DataFrame,
-    start: str | dt.date = DEFAULT_START,
-    end: str | dt.date = DEFAULT_END,
+    start_date: str | dt.date = DEFAULT_START,
+    end_date: str | dt.date = DEFAULT_END,
     today: dt.date | str | None = None,
 ) -> DataFrame:
     """Views per released learning object joined to every stored version.
@@ -161,7 +175,7 @@ def detail_views_report(
     a cuid carries the cuid's full total, so summing ``views`` over rows
     over-counts objects with several versions.
     """
-    views = released_views_by_cuid(page_views, objects_index, start, end, today)
+    views = released_views_by_cuid(page_views, objects_index, start_date, end_date, today)
     joined = views_with_objects(views, _objects_out(objects))
     return _resolve_object_lists(joined, topics, tags, ["_id"])
 
@@ -169,12 +183,12 @@ def detail_views_report(
 def collection_views_report(
     page_views: DataFrame,
     collections: DataFrame,
-    start: str | dt.date = DEFAULT_START,
-    end: str | dt.date = DEFAULT_END,
+    start_date: str | dt.date = DEFAULT_START,
+    end_date: str | dt.date = DEFAULT_END,
     today: dt.date | str | None = None,
 ) -> DataFrame:
     """``collection, views``: one row per viewed landing-page path form (``/c/`` and ``/collections/``)."""
-    return collection_pages(page_views, collections, start, end, today).select("collection", "views")
+    return collection_pages(page_views, collections, start_date, end_date, today).select("collection", "views")
 
 
 # --- the same reports over saved report-service responses --------------------------------

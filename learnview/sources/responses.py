@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from learnview.sources.schemas import REPORT_BODY
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _valid_json(body):
-    return F.call_function("try_parse_json", body).isNotNull()
+    """Whether the whole text is one JSON value, of any size."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def report_ingest(responses: DataFrame) -> tuple[DataFrame, DataFrame]:

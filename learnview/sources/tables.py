@@ -15,11 +15,31 @@ from pyspark.sql import types as T
 from learnview.sources import schemas
 
 
+def typed(column: Column, have: T.DataType, want: T.DataType) -> Column:
+    """``column`` with the declared type; struct fields are matched by name.
+
+    Declared fields come first, missing ones as null; undeclared fields follow.
+    """
+    if have == want:
+        return column
+    if isinstance(have, T.ArrayType) and isinstance(want, T.ArrayType):
+        return F.transform(column, lambda c: typed(c, have.elementType, want.elementType))
+    if not (isinstance(have, T.StructType) and isinstance(want, T.StructType)):
+        return column.cast(want)
+    there = {f.name: f.dataType for f in have.fields}
+    fields = [
+        (typed(column[f.name], there[f.name], f.dataType) if f.name in there else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in want.fields
+    ]
+    fields += [column[name].alias(name) for name in there if name not in want.fieldNames()]
+    return F.when(column.isNotNull(), F.struct(*fields))
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``df`` the declared columns of ``schema``, keeping extra columns.
 
     Declared columns come first, in declared order: a present column is cast
-    to the declared type when it differs, and a missing one is a typed null
+    to the declared type when it differs (:func:`typed`), and a missing one is a typed null
     (a field absent from every document).  Columns not declared follow
     unchanged.
     """
@@ -29,7 +49,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         if field.name not in present:
             declared.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif present[field.name] != field.dataType:
-            declared.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            declared.append(typed(F.col(field.name), present[field.name], field.dataType).alias(field.name))
         else:
             declared.append(F.col(field.name))
     names = {f.name for f in schema.fields}
@@ -113,11 +133,14 @@ def collection_scan(
             for f in schema.fields
         ]
     )
-    raw = spark.read.schema(read_schema).json(path)
-    typed = raw.select(
+    # Undeclared columns keep the type that the data show.
+    found = spark.read.json(path).schema.fields
+    extra = [f for f in found if f.name not in read_schema.fieldNames()]
+    raw = spark.read.schema(T.StructType(read_schema.fields + extra)).json(path)
+    return raw.select(
         *[
             wrapped[f.dataType](F.col(f.name)).alias(f.name) if f.dataType in wrapped else F.col(f.name)
             for f in schema.fields
-        ]
+        ],
+        *[F.col(f"`{f.name}`") for f in extra],
     )
-    return typed

@@ -1,11 +1,10 @@
 """Maintain daily views per released learning object by merging date-range runs.
 
-The target table is partitioned by ``view_date``.  A run computes its range
-and overwrites exactly the partitions of the dates in that range (dynamic
-partition overwrite); every date of the range is written, with a marker row
-when it has no views, so a rerun or backfill replaces a day rather than
-adding to it, and days outside the range stay as they are.  Each run commits
-as one job, so a stop mid-run leaves every day either old or new.
+Each merge computes its range of days and is published as one run, which appears
+whole or not at all.  Every day of the range is in it, with a marker row when it
+has no views.  Readers take each day from the newest run that covers it, so a
+rerun or backfill replaces a day rather than adding to it, and days outside the
+range stay as they are.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import types as T
 
 from learnview.functions.dates import date_range_filter, resolve_date_bound
 from learnview.plans.engagement import daily_object_views
+from learnview.sources.runs import RUN, publish, runs
 
 TABLE_SCHEMA = T.StructType(
     [
@@ -45,17 +45,14 @@ def merge_daily_object_views(
         F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("view_date")
     )
     markers = days.select(F.lit(None).cast("string").alias("lo_cuid"), F.lit(0).cast("long").alias("views"), "view_date")
-    out = rows.select("lo_cuid", "views", "view_date").unionByName(markers)
-    (
-        out.hint("rebalance", "view_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("view_date")
-        .parquet(target)
-    )
+    publish(rows.select("lo_cuid", "views", "view_date").unionByName(markers), target)
 
 
 def read_daily_object_views(spark: SparkSession, target: str) -> DataFrame:
     """``(view_date, lo_cuid, views)`` currently in ``target`` (marker rows removed)."""
-    table = spark.read.schema(TABLE_SCHEMA).parquet(target)
-    return table.where(F.col("lo_cuid").isNotNull()).select("view_date", "lo_cuid", "views")
+    if not runs(spark, target):
+        return spark.createDataFrame([], TABLE_SCHEMA).select("view_date", "lo_cuid", "views")
+    table = spark.read.schema(T.StructType(TABLE_SCHEMA.fields + [T.StructField(RUN, T.LongType(), True)])).parquet(target)
+    newest = table.groupBy("view_date").agg(F.max(RUN).alias(RUN))
+    current = table.join(newest, ["view_date", RUN]).where(F.col("lo_cuid").isNotNull())
+    return current.select("view_date", "lo_cuid", "views")

@@ -9,7 +9,7 @@ their own day, as the reports require, so state grows with the number of
 keys; use the RocksDB state store provider for large key sets.
 
 A restart with the same ``out_dir`` resumes from the checkpoint: completed
-batches are not read again and a replayed batch overwrites its own output.
+batches are not read again and a replayed batch is written once.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from learnview.functions.dates import utc_date
 from learnview.functions.urls import path_piece
-from learnview.operators.traffic import DETAIL_PIECE, ERROR_PAGE, collection_paths, released_page_paths
+from learnview.operators.traffic import DETAIL_PIECE, ERROR_PAGE, collection_paths, released_keys, released_page_paths
+from learnview.session import checkpoint_root
+from learnview.sources.runs import is_folder
 from learnview.sources.schemas import DOWNLOADS, PAGE_VIEWS
 from learnview.streaming.upsert_log import batch_writer, read_latest
 
@@ -58,7 +60,12 @@ DOWNLOAD_COUNTS = T.StructType(
 def file_stream(
     spark: SparkSession, source: str, schema: T.StructType, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Parquet files arriving in folder ``source`` (names matching ``glob``) as a stream."""
+    """Parquet files arriving in folder ``source`` (names matching ``glob``) as a stream.
+
+    ``source`` may also be a single file, which is then all there is to read.
+    """
+    if "*" not in source and not is_folder(spark, source):
+        source, _, glob = source.rpartition("/")
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -123,9 +130,12 @@ def start_detail_views(
     )
     agg = views.groupBy("page_path").agg(F.count(F.lit(1)).alias("views"))
     table = f"{out_dir}/table"
+    released = released_keys(objects_index)
+    checkpoint_root(spark)
+    released = released._replace(keys=released.keys.checkpoint())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        admitted = released_page_paths(batch, objects_index)
+        admitted = released_page_paths(batch, released)
         keyed = admitted.select("page_path", path_piece("page_path", 3).alias("lo_cuid"), "views").where(
             F.col("lo_cuid").isNotNull()
         )

@@ -1,11 +1,9 @@
 """A keyed output table maintained by streaming micro-batches.
 
 Each micro-batch writes the rows whose values changed (the ``update`` output
-of a stateful aggregation) into its own ``batch_id=<n>`` folder.  Writing a
-batch replaces that folder, so a batch replayed after a restart overwrites
-rather than duplicates.  Readers take, per key, the row of the newest batch.
-A periodic compaction can rewrite the folder as a single batch without
-changing what readers see.
+of a stateful aggregation) into its own ``batch_id=<n>`` folder.  A folder
+appears only when its batch is complete, and a batch replayed after a restart
+leaves the one that is there.  Readers take, per key, the row of the newest batch.
 """
 
 from __future__ import annotations
@@ -16,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from learnview.sources.runs import publish, runs
+
 BATCH = "batch_id"
 
 
@@ -23,7 +23,7 @@ def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``<table>/batch_id=<n>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
+        publish(batch, table, batch_id, name=BATCH)
 
     return write
 
@@ -34,9 +34,8 @@ def read_latest(
     """Current contents: for each key, the values written by the newest batch."""
     values = [f.name for f in schema.fields if f.name not in keys]
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType(), True)])
-    try:
-        log = spark.read.schema(full).parquet(table)
-    except Exception:
+    if not runs(spark, table, BATCH):  # no batch has finished yet
         return spark.createDataFrame([], schema)
+    log = spark.read.schema(full).parquet(table)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "topics tags organizations collections objects_index objects page_views report_responses "
-    "downloads ratings card_users card_resources"
+    "downloads ratings card_users card_resources users files submissions"
 ).split()
 
 
