@@ -29,6 +29,8 @@ LEAST_WORDS = 40
 LEAST_IDENTITY = 0.8
 _GAP = 0.25  # cost of a skipped word on either side
 _MARGIN = WINDOW + SEED  # words beside a chain that may still match
+# First to last match of a passage, which may go on for a margin on both sides.
+_LEAST_SPAN = LEAST_WORDS - SEED - 2 * _MARGIN
 
 Match = tuple[int, int]
 
@@ -144,14 +146,16 @@ def _seed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _chain_rows(pair: pd.DataFrame) -> pd.DataFrame:
-    rows = []
-    for chain in chains(list(zip(pair["i"].tolist(), pair["j"].tolist(), strict=True))):
-        (i, j), (k, l) = chain[0], chain[-1]
-        if min(k - i, l - j) + SEED + 2 * _MARGIN >= LEAST_WORDS:
-            ends = max(i - _MARGIN, 0), k + SEED + _MARGIN, max(j - _MARGIN, 0), l + SEED + _MARGIN
-            rows.append((pair["doc_id"].iat[0], pair["source_id"].iat[0], [{"i": x, "j": y} for x, y in chain], *ends))
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in _CHAIN.split(", ")])
+def _chain_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for doc_id, source_id, matches in zip(batch["doc_id"], batch["source_id"], batch["matches"], strict=True):
+            for chain in chains([(m["i"], m["j"]) for m in matches]):
+                (i, j), (k, l) = chain[0], chain[-1]
+                if min(k - i, l - j) >= _LEAST_SPAN:
+                    ends = max(i - _MARGIN, 0), k + SEED + _MARGIN, max(j - _MARGIN, 0), l + SEED + _MARGIN
+                    rows.append((doc_id, source_id, [{"i": x, "j": y} for x, y in chain], *ends))
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in _CHAIN.split(", ")])
 
 
 def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,7 +186,11 @@ def fuzzy_passages(docs: DataFrame) -> DataFrame:
     matches = rows.withColumn("first", holder).where("first.doc_id < doc_id").select(
         "doc_id", F.col("first.doc_id").alias("source_id"), F.col("place").alias("i"), F.col("first.place").alias("j")
     )
-    found = matches.groupBy("doc_id", "source_id").applyInPandas(_chain_rows, _CHAIN)
+    # Most pairs share a phrase only; their few matches lie too close for a passage.
+    pairs = matches.groupBy("doc_id", "source_id").agg(
+        F.collect_list(F.struct("i", "j")).alias("matches"), (F.max("i") - F.min("i")).alias("span")
+    )
+    found = pairs.where(F.col("span") >= _LEAST_SPAN).drop("span").mapInPandas(_chain_rows, _CHAIN)
 
     @F.pandas_udf("array<int>")
     def words(text: pd.Series, start: pd.Series, stop: pd.Series) -> pd.Series:
