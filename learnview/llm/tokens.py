@@ -41,7 +41,7 @@ _BYTE_CHARS = {b: chr(b) for b in _PRINTABLE} | {
 }
 
 #: Distinct pre-tokens remembered by each Python worker before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 def tokenizer_json(name_or_path: str) -> str:
