@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ANCHOR = 20
-_SAMPLE_TEXTS, _SAMPLE_BYTES = 300, 4096
+_SAMPLE_TEXTS, _SAMPLE_BYTES = 100, 1024
 _PART = 1 << 20  # bytes hashed at a time
 _MULTIPLIER, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 
@@ -269,4 +269,6 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
             [_without(t, _merged(s)).decode(errors="ignore") for t, s in zip(texts, spans, strict=True)], dtype=object
         )
 
+    # Marked so that a later filter on the text doesn't cut it a second time.
+    cut = cut.asNondeterministic()
     return _with_spans(docs, window).withColumn("text", cut("text", "_spans")).select(*docs.columns)
