@@ -199,6 +199,7 @@ def fuzzy_passages(docs: DataFrame) -> DataFrame:
         )
 
     sides = found.join(texts, "doc_id").withColumn("a", words("text", "a_from", "a_to")).drop("text")
-    sources = texts.select(F.col("doc_id").alias("source_id"), "text")
-    sides = sides.join(sources, "source_id").withColumn("b", words("text", "b_from", "b_to")).drop("text")
+    # The same exchange of the texts serves both joins.
+    sides = sides.alias("p").join(texts.alias("s"), F.col("p.source_id") == F.col("s.doc_id")).select("p.*", "s.text")
+    sides = sides.withColumn("b", words("text", "b_from", "b_to")).drop("text")
     return sides.mapInPandas(_passage_rows, _PASSAGE).distinct()
