@@ -127,8 +127,9 @@ def nearest_vectors(
                 scores = (matrix * vector).sum(1)[owner]
                 others = ids != query_id
                 best = _best(scores[others], ids[others], k)
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[others][best], "score": scores[others][best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                out.append((np.full(len(best), query_id), ids[others][best], scores[others][best]))
+        columns = map(np.concatenate, zip(*out, strict=True)) if out else ([], [], [])
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
     found = (
         asked.groupBy("asked_bucket", "asked_share")
