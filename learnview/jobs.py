@@ -263,6 +263,12 @@ def object_engagement_summary(spark, root):
     )
 
 
+def collection_impact_monthly(spark, root):
+    """Submissions, views, downloads and ratings per collection and month."""
+    names = ("collections", "objects_index", "objects", "page_views", "downloads", "ratings", "submissions")
+    return engagement.collection_impact_monthly(*(_t(spark, root, name) for name in names))
+
+
 def orphan_detail_views(spark, root):
     """Views of detail pages whose cuid matches no stored learning object."""
     return audits.orphan_detail_views(_t(spark, root, "page_views"), _t(spark, root, "objects"))
@@ -386,6 +392,11 @@ def top_search_terms(spark, root):
     return search.top_search_terms(_t(spark, root, "page_views"))
 
 
+def search_term_coverage(spark, root):
+    """Search terms with their visits and the released learning objects that match."""
+    return search.search_term_coverage(_t(spark, root, "page_views"), _t(spark, root, "objects"))
+
+
 def search_terms_by_topic(spark, root):
     """Visits per topic filter and search term."""
     return search.search_terms_by_topic(_t(spark, root, "page_views"), _t(spark, root, "topics"))

@@ -7,11 +7,11 @@ distinct path instead of one per view.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnview.functions.dates import utc_date
-from learnview.functions.ids import hex_id_column
+from learnview.functions.ids import ID_BYTES, hex_id_column
 from learnview.functions.urls import browse_url_condition, full_url, path_piece
 from learnview.operators.lookups import lookup_table, map_topics
 from learnview.operators.traffic import (
@@ -170,3 +170,65 @@ def collection_summary(collections: DataFrame, objects_index: DataFrame, page_vi
             F.coalesce("views", F.lit(0)).cast("long").alias("views"),
         )
     )
+
+
+def collection_impact_monthly(
+    collections: DataFrame,
+    objects_index: DataFrame,
+    objects: DataFrame,
+    page_views: DataFrame,
+    downloads: DataFrame,
+    ratings: DataFrame,
+    submissions: DataFrame,
+) -> DataFrame:
+    """Submissions to each collection, and views, downloads and ratings of its released objects, per UTC month.
+
+    An object filed under several collections counts for each.  Events are
+    reduced to one row per object, month and downloading user before they meet
+    the collections.  Events without a time are left out, and so are months without any.
+    """
+    named = collections.where("abvName is not null").select(F.col("abvName").alias("collection")).distinct()
+    members = (
+        objects_index.where((F.col("status") == "released") & F.col("cuid").isNotNull())
+        .select(F.col("objectCollection").alias("collection"), "cuid")
+        .distinct()
+        .join(named, "collection")
+    )
+
+    def month(time: str) -> Column:
+        return F.trunc(utc_date(time), "month").alias("month")
+
+    viewed = daily_object_views(page_views, objects_index).groupBy(
+        F.col("lo_cuid").alias("cuid"), F.trunc("view_date", "month").alias("month")
+    )
+    user = F.when(F.octet_length("downloadedBy") == ID_BYTES, F.col("downloadedBy")).alias("user")
+    downloaded = downloads.groupBy(F.col("learningObject.cuid").alias("cuid"), month("timestamp"), user)
+    versions = objects.where("cuid is not null").select(hex_id_column(objects, "_id").alias("source"), "cuid")
+    valid = F.when(F.col("value").between(1, 5), F.col("value"))
+    rated = (
+        ratings.groupBy("source", month("date"))
+        .agg(F.count(F.lit(1)).alias("ratings"), F.count(valid).alias("valid"), F.sum(valid).alias("score"))
+        .join(versions, "source")
+        .drop("source")
+    )
+    events = (
+        viewed.agg(F.sum("views").alias("views"))
+        .unionByName(downloaded.agg(F.count(F.lit(1)).alias("downloads")), allowMissingColumns=True)
+        .unionByName(rated, allowMissingColumns=True)
+        .join(members, "cuid")
+        .drop("cuid")
+    )
+    submitted = submissions.groupBy("collection", month("timestamp")).agg(F.count(F.lit(1)).alias("submissions"))
+    rows = events.unionByName(submitted.join(named, "collection"), allowMissingColumns=True)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+
+    return rows.where("month is not null").groupBy("collection", "month").agg(
+        total("submissions"),
+        total("views"),
+        total("downloads"),
+        F.count_distinct("user").alias("downloaders"),
+        total("ratings"),
+        F.try_divide(F.sum("score"), F.sum("valid")).cast("double").alias("mean_rating"),
+    )

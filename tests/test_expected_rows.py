@@ -84,6 +84,9 @@ EXPECTED = {
     ],
     "submission_review_status": [("net", "released", 1, 2, T(2024, 1, 1, 12), T(2024, 1, 2, 12)), ("net", None, 1, 1, None, None)],
     "download_retention_cohorts": [(dt.date(2024, 1, 1), 0, 1, 1), (dt.date(2024, 1, 1), 2, 1, 1), (MAR1, 0, 1, 1)],
+    "collection_impact_monthly": [
+        ("net", dt.date(2024, 1, 1), 3, 3, 2, 1, 2, 3.5), ("net", dt.date(2024, 2, 1), 0, 1, 0, 0, 0, None), ("net", MAR1, 0, 0, 2, 2, 0, None),
+    ],
     "traffic_reports_run": [("browse", 1, 1), ("detail", 4, 10), ("collection", 2, 2)],
 }
 

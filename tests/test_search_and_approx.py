@@ -9,14 +9,17 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from pathlib import Path
 from urllib.parse import parse_qs
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from learnview import jobs
+from learnview.plans.search import search_term_coverage
 
 DIGITS = re.compile(r"^[0-9]+$")
 
@@ -69,6 +72,52 @@ def test_top_search_terms(spark, sf001, views):
     assert got == expected
 
 
+def _words(text):
+    """Runs of letters and decimal digits, lower-cased."""
+    kept = (c if unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd" else " " for c in (text or "").lower())
+    return set("".join(kept).split())
+
+
+def _covered(term, versions):
+    wanted = _words(term)
+    return len({cuid for cuid, held in versions if wanted and wanted <= held})
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_search_term_coverage(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    visits = Counter()
+    for url, n in _browse_urls(_table(root, "page_views")).items():
+        for term in {_term(t) for t in _params(url).get("text", [])} - {None}:
+            visits[term] += n
+    versions = [
+        (o["cuid"], _words(o["name"]) | _words(o["description"]))
+        for o in _table(root, "objects")
+        if o["status"] == "released" and o["cuid"] is not None
+    ]
+    want = {term: (n, _covered(term, versions)) for term, n in visits.items()}
+    rows = jobs.search_term_coverage(spark, root).collect()
+    assert len(rows) == len(want)
+    assert {r["term"]: (r["visits"], r["objects"]) for r in rows} == want
+    assert any(r["objects"] for r in rows)
+
+
+def test_search_term_words_may_lie_in_name_and_description(spark):
+    views = spark.createDataFrame(
+        [("/browse", "text=B+a,+b"), ("/browse", "text=--"), ("/browse", "text=a+x"), ("/browse", "text=%C3%89t%C3%A9")],
+        "page_path string, page_query string",
+    ).withColumn("ts", F.current_timestamp())
+    objects = spark.createDataFrame(
+        [
+            (b"1", "c1", "released", "A-c", "b"), (b"2", "c1", "released", "a b", None), (b"3", "c2", "released", "ab", "a"),
+            (b"4", "c3", "draft", "a b", None), (b"5", None, "released", "a b", None), (b"6", "c4", "released", None, "\u00c9T\u00c9!"),
+        ],
+        "_id binary, cuid string, status string, name string, description string",
+    )
+    got = search_term_coverage(views, objects).collect()
+    assert {tuple(r) for r in got} == {("b a, b", 1, 1), ("--", 1, 0), ("a x", 1, 0), ("\u00e9t\u00e9", 1, 1)}
+
+
 def test_search_paging_depth(spark, sf001, views):
     totals = Counter()
     for url, n in _browse_urls(views).items():
