@@ -10,12 +10,13 @@
    enough are reported.
 
 Linking to the first holder only keeps the matches of a passage that thousands
-of documents share at one per document.
+of documents share at one per document.  The busiest seeds, found in a sample, are
+spread over all tasks; their first holders are few enough to send to each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,9 @@ LEAST_WORDS = 40
 LEAST_IDENTITY = 0.8
 _GAP = 0.25  # cost of a skipped word on either side
 _MARGIN = WINDOW + SEED  # words beside a chain that may still match
+#: Seeds that are spread; any other holds at most about this fraction of all rows.
+BUSIEST = 1000
+_SAMPLED = 64  # one document in so many is searched for them
 # First to last match of a passage, which may go on for a margin on both sides.
 _LEAST_SPAN = LEAST_WORDS - SEED - 2 * _MARGIN
 
@@ -127,23 +131,46 @@ def align(a: list[int], b: list[int], chain: list[Match]) -> tuple[int, int, int
     return start[0], i, start[1], j, equal
 
 
+_SEED = "seed long, doc_id long, place int, spread long"
 _CHAIN = "doc_id long, source_id long, chain array<struct<i:int,j:int>>, a_from int, a_to int, b_from int, b_to int"
 _PASSAGE = (
     "doc_id long, start int, stop int, source_id long, source_start int, source_stop int, equal_words int, identity double"
 )
 
 
-def _seed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = [seeds(word_hashes(t)) for t in batch["text"]]
-        counts = [len(at) for at, _ in found]
-        yield pd.DataFrame(
-            {
-                "seed": np.concatenate([h for _, h in found] or [np.zeros(0, np.uint64)]).view(np.int64),
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts),
-                "place": np.concatenate([at for at, _ in found] or [np.zeros(0, np.int64)]).astype(np.int32),
-            }
-        )
+def _seed_rows(busy: np.ndarray) -> Callable:
+    """Seeds of each document; those in ``busy`` have the document's id as ``spread``, others null."""
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [seeds(word_hashes(t)) for t in batch["text"]]
+            seed = np.concatenate([h for _, h in found] or [np.zeros(0, np.uint64)]).view(np.int64)
+            doc_id = pd.Series(np.repeat(batch["doc_id"].to_numpy(), [len(at) for at, _ in found]), dtype="Int64")
+            place = np.concatenate([at for at, _ in found] or [np.zeros(0, np.int64)]).astype(np.int32)
+            yield pd.DataFrame({"seed": seed, "doc_id": doc_id, "place": place, "spread": doc_id.where(np.isin(seed, busy))})
+
+    return rows
+
+
+def _busiest(texts: DataFrame) -> np.ndarray:
+    """The most frequent seeds of a sample.  They only balance the work: every seed is matched the same way."""
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED)) == 0)
+    counts = sample.mapInPandas(_seed_rows(np.zeros(0, np.int64)), _SEED).groupBy("seed").count().where("count > 1")
+    return np.array([r["seed"] for r in counts.orderBy(F.desc("count"), "seed").limit(BUSIEST).collect()], np.int64)
+
+
+def _matches(texts: DataFrame) -> DataFrame:
+    """``doc_id, source_id, i, j``: each seed's place in a document and in the first one that has it."""
+    rows = texts.mapInPandas(_seed_rows(_busiest(texts)), _SEED).repartition("seed", "spread")
+    # Both branches read this exchange, since a key that is never null adds no filter below it.
+    here, is_busy = F.struct("doc_id", "place"), F.col("spread").isNotNull()
+    key = F.coalesce(F.when(is_busy, F.col("seed")), F.lit(0)).alias("seed")
+    busy = rows.groupBy(key).agg(F.min(F.when(is_busy, here)).alias("busy_first"))
+    first = rows.withColumn("first", F.min(here).over(Window.partitionBy("seed", "spread")))
+    first = first.join(F.broadcast(busy), "seed", "left").withColumn("first", F.when(is_busy, F.col("busy_first")).otherwise(F.col("first")))
+    return first.where("first.doc_id < doc_id").select(
+        "doc_id", F.col("first.doc_id").alias("source_id"), F.col("place").alias("i"), F.col("first.place").alias("j")
+    )
 
 
 def _chain_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -181,13 +208,8 @@ def fuzzy_passages(docs: DataFrame) -> DataFrame:
     skipped, and rows that repeat an id count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    rows = texts.mapInPandas(_seed_rows, "seed long, doc_id long, place int")
-    holder = F.min(F.struct("doc_id", "place")).over(Window.partitionBy("seed"))
-    matches = rows.withColumn("first", holder).where("first.doc_id < doc_id").select(
-        "doc_id", F.col("first.doc_id").alias("source_id"), F.col("place").alias("i"), F.col("first.place").alias("j")
-    )
     # Most pairs share a phrase only; their few matches lie too close for a passage.
-    pairs = matches.groupBy("doc_id", "source_id").agg(
+    pairs = _matches(texts).groupBy("doc_id", "source_id").agg(
         F.collect_list(F.struct("i", "j")).alias("matches"), (F.max("i") - F.min("i")).alias("span")
     )
     found = pairs.where(F.col("span") >= _LEAST_SPAN).drop("span").mapInPandas(_chain_rows, _CHAIN)
