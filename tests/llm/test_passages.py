@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from learnview.llm.decontaminate import contaminated, tiles, without_contaminated
-from learnview.llm.fuzzy_passages import align, chains, fuzzy_passages
+from learnview.llm.fuzzy_passages import _busiest, align, chains, fuzzy_passages
 from learnview.llm.quality import good_documents, posteriors, train
 
 
@@ -107,6 +107,15 @@ def test_fuzzy_passages(spark):
     assert fuzzy_passages(docs.limit(0)).count() == 0
 
 
+def test_passage_that_all_documents_share_is_linked_to_the_first(spark):
+    shared = " ".join(f"common{i}" for i in range(60))
+    rows = [(n, f"own{n} {shared} end{n}") for n in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len(_busiest(docs))
+    got = fuzzy_passages(docs).select("doc_id", "source_id", "equal_words").collect()
+    assert sorted(map(tuple, got)) == [(n, 0, 60) for n in range(1, 400)]
+
+
 def test_posteriors_recover_labels_from_noisy_votes():
     rng = np.random.default_rng(0)
     bad = rng.random(3000) < 0.3
