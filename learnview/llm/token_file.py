@@ -7,8 +7,8 @@ the set bits before every block of 512, so the chunks of any single id are
 found without decoding its neighbours.  Common ids are small and take one byte.
 
 A token table is a Parquet folder.  Each row is a segment: whole consecutive
-documents, their lengths, and the codes of their ids.  Parts and segments
-follow ascending ``doc_id``.
+documents, their lengths, the codes of their ids, and the number of ids before
+them in their part.  Parts and segments follow ascending ``doc_id``.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from learnview.llm.tokens import text_encoder
 _BLOCK = 512  # bits between two entries of a rank directory
 SEGMENT_IDS = 1 << 20
 
-_SEGMENT = "part int, segment int, first_doc long, last_doc long, n_ids long, doc_ids array<long>, lengths array<long>, codes binary"
+_SEGMENT = "part int, start long, first_doc long, last_doc long, n_ids long, doc_ids array<long>, lengths array<long>, codes binary"
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -106,13 +106,13 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> Non
     end = end_id.to_bytes(4, "little")
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, segment = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, start = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
 
         def close() -> pd.DataFrame:
             codes = encode_ids(np.frombuffer(b"".join(ids), "<u4"))
             known = [d for d in doc_ids if d is not None]
-            row = (part, segment, min(known, default=None), max(known, default=None), size, doc_ids, [len(x) // 4 for x in ids], codes)
+            row = (part, start, min(known, default=None), max(known, default=None), size, doc_ids, [len(x) // 4 for x in ids], codes)
             return pd.DataFrame([row], columns=[c.split()[0] for c in _SEGMENT.split(", ")])
 
         for batch in batches:
@@ -122,7 +122,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> Non
                 size += len(ids[-1]) // 4
                 if size >= SEGMENT_IDS:
                     yield close()
-                    doc_ids, ids, size, segment = [], [], 0, segment + 1
+                    doc_ids, ids, size, start = [], [], 0, start + size
         if ids:
             yield close()
 
@@ -138,29 +138,30 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     little-endian unsigned 32-bit integers.
     """
     table = spark.read.schema(_SEGMENT).parquet(path)
-    # One row per part, not per document: the running total over them is small.
+    # One row per part: no more than the job that wrote them had tasks, so every task can get them.
     totals = table.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
-    in_part = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        table.select("part", "segment", F.coalesce(F.sum("n_ids").over(in_part), F.lit(0)).alias("in_part"))
-        .join(starts, "part")
-        .select("part", "segment", (F.col("part_start") + F.col("in_part")).alias("segment_start"))
-    )
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 stops = np.cumsum(row.lengths)
                 codes, starts = TokenCodes(row.codes), stops - row.lengths
-                ids = [codes.slice(a, b).astype("<u4").tobytes() for a, b in zip(starts, stops, strict=True)]
+                ids = codes.slice(0, len(codes)).astype("<u4").tobytes()
                 doc_ids = pd.array([None if pd.isna(d) else int(d) for d in row.doc_ids], "Int64")
                 yield pd.DataFrame(
-                    {"doc_id": doc_ids, "start": row.segment_start + starts, "n_tokens": row.lengths, "ids": ids}
+                    {
+                        "doc_id": doc_ids,
+                        "start": row.segment_start + starts,
+                        "n_tokens": row.lengths,
+                        "ids": [ids[4 * a : 4 * b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)],
+                    }
                 )
 
-    joined = table.join(offsets, ["part", "segment"]).select("segment_start", "doc_ids", "lengths", "codes")
+    joined = table.join(F.broadcast(starts), "part").select(
+        (F.col("part_start") + F.col("start")).alias("segment_start"), "doc_ids", "lengths", "codes"
+    )
     return joined.mapInPandas(documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
