@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnview.llm.tokens import REMEMBERED, _Remembered
+from learnview.llm.tokens import _Remembered
 
 #: At most this many labelled documents are brought to the driver for training,
 #: chosen by a hash of their id; longer texts than this are not used for it.
@@ -155,8 +155,7 @@ def badness(text: Column, scorer: Scorer) -> Column:
         own = Scorer(weights, abusive)
         weight_of = _Remembered(lambda f: float(weights[Scorer.bucket(f)]))
         for texts in batches:
-            if len(weight_of) > REMEMBERED:
-                weight_of.clear()
+            weight_of.trim()
             scores = texts.map(lambda t: sum(map(weight_of.__getitem__, own.features(t)))).astype(float)
             yield 1 / (1 + np.exp(-scores.clip(-50, 50)))
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnview.llm.tokens import _BYTE_CHARS, REMEMBERED, _Remembered, text_encoder
+from learnview.llm.tokens import _BYTE_CHARS, _Remembered, text_encoder
 
 
 class TokenCounter:
@@ -42,8 +42,7 @@ class TokenCounter:
         pieces = self.encoder.pieces(text or "")
         if pieces is None:
             return len(self.encoder.library.encode(text, add_special_tokens=False).ids)
-        if len(self.more) > REMEMBERED:
-            self.more.clear()
+        self.more.trim()
         whole = self.whole
         return len(pieces) + sum(map(self.more.__getitem__, [p for p in pieces if p not in whole]))
 

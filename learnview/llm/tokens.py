@@ -40,7 +40,7 @@ _BYTE_CHARS = {b: chr(b) for b in _PRINTABLE} | {
     b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
 }
 
-#: Distinct pre-tokens remembered by each Python worker before it starts afresh.
+#: About how many distinct pre-tokens each Python worker remembers.
 REMEMBERED = 100_000
 
 
@@ -56,16 +56,23 @@ def tokenizer_json(name_or_path: str) -> str:
 
 
 class _Remembered(dict):
-    """Values computed once per key by ``make``."""
+    """Values computed once per key by ``make``; :meth:`trim` forgets those not asked for lately."""
 
     def __init__(self, make):
         super().__init__()
-        self.make = make
+        self.make, self.earlier = make, {}
 
     def __missing__(self, key):
-        value = self[key] = self.make(key)
+        value = self.earlier.get(key)
+        value = self[key] = self.make(key) if value is None else value
         return value
 
+    def trim(self) -> None:
+        """Once half of ``REMEMBERED`` keys are held, keep them only until as many others follow."""
+        if len(self) > REMEMBERED // 2:
+            self.earlier = dict(self)
+            self.clear()
+
 
 class TextEncoder:
     """Encodes texts without special tokens added, exactly as the library does."""
@@ -99,8 +106,7 @@ class TextEncoder:
         if pieces is None:
             ids = self.library.encode(text, add_special_tokens=False).ids
             return b"".join(i.to_bytes(4, "little") for i in ids)
-        if len(self.ids_of) > REMEMBERED:
-            self.ids_of.clear()
+        self.ids_of.trim()
         return b"".join(map(self.ids_of.__getitem__, pieces))
 
 

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import xxhash
 
-from learnview.llm.tokens import REMEMBERED, _Remembered
+from learnview.llm.tokens import _Remembered
 
 _WORD = re.compile(r"\w+")
 _hash_of = _Remembered(lambda word: xxhash.xxh64_intdigest(word))
@@ -16,8 +16,7 @@ _MULTIPLIER, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 
 def word_hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of the lower-cased words (letters, digits, underscores) of a text."""
-    if len(_hash_of) > REMEMBERED:
-        _hash_of.clear()
+    _hash_of.trim()
     return np.array(list(map(_hash_of.__getitem__, _WORD.findall((text or "").lower()))), np.uint64)
 
 
