@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from learnview.llm import tokens
 from learnview.llm.packing import pack, pack_documents, powers_of_two
 from learnview.llm.token_counts import TokenCounter, count_tokens
 from learnview.llm.token_file import TokenCodes, encode_ids, read_slice, read_tokens, write_tokens
@@ -141,3 +142,15 @@ def test_packing_balances_cost():
     for s, _, (_, _, n) in placed:
         longest[s] += n * n
     assert max(longest.values()) < 2 * min(longest.values())
+
+
+def test_forgetting_keeps_recent_values_and_changes_none(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 8)
+    made = []
+    square = tokens._Remembered(lambda n: made.append(n) or n * n)
+    for n in range(100):
+        assert (square[0], square[n]) == (0, n * n)
+        square.trim()
+        assert len(square) + len(square.earlier) <= 10
+    assert made == list(range(100))  # 0 was asked for all along and made once
+    assert square[1] == 1 and made[-1] == 1
