@@ -5,6 +5,9 @@ turns each unit vector, and its hash is the signed axis it then lies nearest
 to.  Every table uses its own rotation.  A row sits in one bucket per table; a
 query looks into the buckets of its several nearest axes.  Candidates are
 ranked by their exact inner product on the original vectors.
+
+Buckets of small tables hold too few rows, so those are compared whole, and so
+are queries of larger ones whose buckets hold fewer rows than asked for.
 """
 
 from __future__ import annotations
@@ -20,6 +23,9 @@ from learnview.session import checkpoint_root
 
 #: Rows of one bucket that are compared with a block of queries in one task.
 BUCKET_ROWS = 20_000
+#: Tables of up to so many different vectors are compared whole.
+WHOLE_ROWS = 20_000
+_LEAST_BLOCKS = 8  # of a table that is compared whole
 
 
 def rotate(x: np.ndarray, seed: int) -> np.ndarray:
@@ -80,38 +86,12 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-def nearest_vectors(
-    vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8, probes: int = 12
-) -> DataFrame:
-    """``query_id, rank, vec_id, score``: each query's ``k`` nearest rows found, best first.
-
-    ``vectors`` holds ``vec_id`` and ``embedding``; ``is_query`` picks the
-    queries, which never find themselves.  The score is the inner product in
-    double precision; ties go to the smaller ``vec_id``.  Rows that are not
-    :func:`usable` or lack an id take no part, and vectors are only compared
-    with others of their dimension.
+def _compared(asked: DataFrame, held: DataFrame, k: int) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the ``k`` best rows that each query meets.
 
-    Equal vectors are kept once with their ``k + 1`` smallest ids, which are
-    all that can rank.  Buckets are dealt out in shares of bounded size, and
-    each share returns at most ``k`` rows for a query.
+    ``asked`` (``query_id, asked``) and ``held`` (``ids, v``) meet where their
+    ``bucket`` and ``share`` are equal; each share returns at most ``k`` rows for a query.
     """
-    checkpoint_root(vectors.sparkSession)
-    v = F.col("embedding").cast("array<double>")
-    rows = vectors.select(F.col("vec_id").cast("long"), v.alias("v"), is_query.alias("is_query"))
-    rows = rows.where(F.col("vec_id").isNotNull() & usable(F.col("v")))
-    queries = rows.where("is_query").select("vec_id", F.col("v").alias("asked"), F.explode(_buckets(F.col("v"), tables, probes)).alias("bucket"))
-    smallest = F.slice(F.array_sort(F.collect_set("vec_id")), 1, k + 1)
-    # Salted first, so that a vector shared by very many rows is reduced in shares.
-    shares = rows.groupBy("v", F.pmod(F.xxhash64("vec_id"), F.lit(64)).alias("salt")).agg(smallest.alias("ids"))
-    distinct = shares.groupBy("v").agg(
-        F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, k + 1).alias("ids")
-    )
-    held = distinct.select("ids", "v", F.explode(_buckets(F.col("v"), tables, 1)).alias("bucket")).checkpoint()
-    sizes = held.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("shares"))
-    share = F.pmod(F.xxhash64("v"), F.col("shares")).cast("int").alias("share")
-    held = held.join(sizes, "bucket").select("bucket", share, "ids", "v")
-    every = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("asked_share")
-    asked = queries.join(sizes, "bucket").select(F.col("bucket").alias("asked_bucket"), every, F.col("vec_id").alias("query_id"), "asked")
 
     def compare(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -132,7 +112,7 @@ def nearest_vectors(
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
     found = (
-        asked.groupBy("asked_bucket", "asked_share")
+        asked.groupBy("bucket", "share")
         .cogroup(held.groupBy("bucket", "share"))
         .applyInPandas(compare, "query_id long, vec_id long, score double")
     )
@@ -141,3 +121,56 @@ def nearest_vectors(
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )
+
+
+def _compared_whole(queries: DataFrame, distinct: DataFrame, size: int, k: int) -> DataFrame:
+    """The ``k`` best of all ``size`` rows for each query; the rows are dealt out in blocks."""
+    blocks = max(-(-size // BUCKET_ROWS), _LEAST_BLOCKS)
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("share")
+    asked = queries.select(F.lit(0).alias("bucket"), every, "query_id", "asked")
+    block = F.pmod(F.xxhash64("v"), F.lit(blocks)).cast("int").alias("share")
+    return _compared(asked, distinct.select(F.lit(0).alias("bucket"), block, "ids", "v"), k)
+
+
+def nearest_vectors(
+    vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8, probes: int = 12
+) -> DataFrame:
+    """``query_id, rank, vec_id, score``: each query's ``k`` nearest rows found, best first.
+
+    ``vectors`` holds ``vec_id`` and ``embedding``; ``is_query`` picks the
+    queries, which never find themselves.  The score is the inner product in
+    double precision; ties go to the smaller ``vec_id``.  Rows that are not
+    :func:`usable` or lack an id take no part, and vectors are only compared
+    with others of their dimension.  A query has fewer than ``k`` rows only if
+    there are no more to compare it with.
+
+    Equal vectors are kept once with their ``k + 1`` smallest ids, which are
+    all that can rank.  Buckets are dealt out in shares of bounded size.
+    """
+    checkpoint_root(vectors.sparkSession)
+    v = F.col("embedding").cast("array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long"), v.alias("v"), is_query.alias("is_query"))
+    rows = rows.where(F.col("vec_id").isNotNull() & usable(F.col("v")))
+    queries = rows.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("v").alias("asked"))
+    smallest = F.slice(F.array_sort(F.collect_set("vec_id")), 1, k + 1)
+    # Salted first, so that a vector shared by very many rows is reduced in shares.
+    shares = rows.groupBy("v", F.pmod(F.xxhash64("vec_id"), F.lit(64)).alias("salt")).agg(smallest.alias("ids"))
+    distinct = shares.groupBy("v").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, k + 1).alias("ids")
+    ).checkpoint()
+    size = distinct.count()
+    if size <= WHOLE_ROWS:
+        return _compared_whole(queries, distinct, size, k)
+
+    held = distinct.select("ids", "v", F.explode(_buckets(F.col("v"), tables, 1)).alias("bucket")).checkpoint()
+    sizes = held.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("shares"))
+    share = F.pmod(F.xxhash64("v"), F.col("shares")).cast("int").alias("share")
+    held = held.join(sizes, "bucket").select("bucket", share, "ids", "v")
+    every = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    asked = queries.select("query_id", "asked", F.explode(_buckets(F.col("asked"), tables, probes)).alias("bucket"))
+    near = _compared(asked.join(sizes, "bucket").select("bucket", every, "query_id", "asked"), held, k).checkpoint()
+    complete = near.where(F.col("rank") == k).select("query_id")
+    short = queries.join(complete, "query_id", "left_anti")
+    if short.isEmpty():
+        return near
+    return near.join(complete, "query_id", "left_semi").unionByName(_compared_whole(short, distinct, size, k))

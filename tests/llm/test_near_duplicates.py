@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from learnview.llm import nearest_vectors as nearest_vectors_module
 from learnview.llm.components import connected_components
 from learnview.llm.nearest_vectors import nearest_axes, nearest_vectors
 from learnview.llm.simhash import _links, fingerprint_hex, near_duplicates, simhash
@@ -83,7 +85,9 @@ def test_links_inside_a_posting_list():
         assert components_of([n for _, n in members], found) == components_of([n for _, n in members], want)
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("whole_rows", [0, 20_000])
+def test_nearest_vectors(spark, monkeypatch, whole_rows):
+    monkeypatch.setattr(nearest_vectors_module, "WHOLE_ROWS", whole_rows)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(6, 24))
     v = (centres[rng.integers(0, 6, 1500)] + 0.7 * rng.normal(size=(1500, 24))).astype(np.float32)
@@ -111,6 +115,27 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("whole_rows", [0, 20_000])
+def test_queries_get_all_rows_if_there_are_no_more_than_asked_for(spark, monkeypatch, whole_rows):
+    monkeypatch.setattr(nearest_vectors_module, "WHOLE_ROWS", whole_rows)
+    v = np.random.default_rng(2).normal(size=(18, 64))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(table, F.lit(True)).collect()}
+    assert found == {(a, b) for a in range(18) for b in range(18) if a != b}
+
+
+def test_query_far_from_all_clusters_gets_as_many_rows_as_asked_for(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors_module, "WHOLE_ROWS", 0)
+    rng = np.random.default_rng(3)
+    v = np.eye(64)[0] + 0.001 * rng.normal(size=(300, 64))
+    v[0] = -np.eye(64)[0]
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") < 2).orderBy("query_id", "rank").collect()
+    scores = v @ v[0]
+    assert [r.vec_id for r in found if r.query_id == 0] == np.argsort(-scores)[1:21].tolist()  # the first is the query
+    assert sum(r.query_id == 1 for r in found) == 20
+
+
 def test_nearest_axis_is_the_largest_rotated_component():
     x = np.eye(8)
     axes = nearest_axes(x, 3, 16)
