@@ -2,14 +2,18 @@
 
 1. Every document gives seeds: hashes of ``SEED`` words in a row, the smallest of
    each ``WINDOW`` neighbours, so any run of ``SEED + WINDOW - 1`` equal words has one.
-2. Seeds join each document with the first one that has the same seed.
-3. A pair's matches are chained in order.  A match adds its words and pays for
+   Hashes of several seeds in a row are seeds too.
+2. Seeds link each document with the first one that has the same seed.  Where phrases
+   of a passage occur one by one in still earlier documents, the longer seeds
+   lead to the document that has them together.
+3. Linked documents are compared on all runs of ``MATCH`` words that both have.  These
+   matches are chained in order.  A match adds its words and pays for
    the gap before it; a Fenwick tree over the positions in the earlier document finds
    the best chain to continue.
 4. The words between and around chained matches are aligned, and passages alike
-   enough are reported.
+   enough are reported.  A chain of too little identity is cut at its widest gap.
 
-Linking to the first holder only keeps the matches of a passage that thousands
+Linking to the first holder only keeps the links of a passage that thousands
 of documents share at one per document.  The busiest seeds, found in a sample, are
 spread over all tasks; their first holders are few enough to send to each.
 """
@@ -25,16 +29,18 @@ from pyspark.sql import functions as F
 
 from learnview.llm.word_hashes import shingle_hashes, word_hashes
 
-SEED, WINDOW = 5, 8
+SEED, WINDOW = 4, 5
+RUNS = 4, 8  # seeds in a row that make a longer one
+MATCH = 3
 LEAST_WORDS = 40
 LEAST_IDENTITY = 0.8
 _GAP = 0.25  # cost of a skipped word on either side
-_MARGIN = WINDOW + SEED  # words beside a chain that may still match
+_EDIT = LEAST_IDENTITY / (1 - LEAST_IDENTITY)  # equal words that make up for an edited one
+_REACH = 4  # edited words in a row that an alignment goes on after
 #: Seeds that are spread; any other holds at most about this fraction of all rows.
 BUSIEST = 1000
 _SAMPLED = 64  # one document in so many is searched for them
-# First to last match of a passage, which may go on for a margin on both sides.
-_LEAST_SPAN = LEAST_WORDS - SEED - 2 * _MARGIN
+_LEAST_SPAN = 9  # words between the first and last link of documents that are compared
 
 Match = tuple[int, int]
 
@@ -45,11 +51,29 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(hashes):
         return np.zeros(0, np.int64), hashes
     width = min(WINDOW, len(hashes))
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    at = np.unique(windows.argmin(1) + np.arange(len(windows)))
+    at = _smallest(hashes, width)
     return at, hashes[at]
 
 
+def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Positions of the smallest hash of every ``width`` neighbours."""
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, width)
+    return np.unique(windows.argmin(1) + np.arange(len(windows)))
+
+
+def all_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of single seeds and of several in a row; the latter's places are below zero."""
+    at, hashes = seeds(words)
+    places, found = [at], [hashes]
+    for n in RUNS:
+        if len(hashes) >= n:
+            longer = shingle_hashes(hashes, n) + np.uint64(n)
+            chosen = _smallest(longer, min(n, len(longer)))
+            places.append(-1 - at[chosen])
+            found.append(longer[chosen])
+    return np.concatenate(places), np.concatenate(found)
+
+
 class _Fenwick:
     """Largest value among positions up to a limit."""
 
@@ -73,7 +97,7 @@ class _Fenwick:
 def chains(matches: list[Match]) -> list[list[Match]]:
     """Cut the matches of two documents into collinear chains, best first.
 
-    Positions ascend on both sides within a chain.  The score is ``SEED`` per
+    Positions ascend on both sides within a chain.  The score is ``MATCH`` per
     match less ``_GAP`` for each word skipped on either side.  Since that cost
     is a difference of positions, a prefix maximum over the second side suffices.
     """
@@ -87,7 +111,7 @@ def chains(matches: list[Match]) -> list[list[Match]]:
             i, j = matches[end]
             value, previous = tree.up_to(order[j])
             gained = value - _GAP * (i + j)
-            score[end], before[end] = (SEED + gained, previous) if previous >= 0 and gained > 0 else (SEED, -1)
+            score[end], before[end] = (MATCH + gained, previous) if previous >= 0 and gained > 0 else (MATCH, -1)
             end += 1
         for n in range(at, end):  # matches at one position cannot follow each other
             i, j = matches[n]
@@ -106,33 +130,97 @@ def chains(matches: list[Match]) -> list[list[Match]]:
 
 
 def _common(a: list[int], b: list[int]) -> int:
-    """Length of the longest common subsequence."""
-    row = [0] * (len(b) + 1)
-    for x in a:
-        diagonal = 0
-        for n, y in enumerate(b, 1):
-            diagonal, row[n] = row[n], diagonal + 1 if x == y else max(row[n], row[n - 1])
-    return row[-1]
+    """Length of the longest common subsequence, a row of the table at a time in the bits of an integer."""
+    places: dict[int, int] = {}
+    for n, x in enumerate(a):
+        places[x] = places.get(x, 0) | 1 << n
+    every = (1 << len(a)) - 1
+    row = every
+    for y in b:
+        here = row & places.get(y, 0)
+        row = (row + here | row - here) & every
+    return len(a) - row.bit_count()
+
+
+def _further(a: list[int], b: list[int], i: int, j: int, step: int) -> tuple[int, int, int]:
+    """Where an alignment that has reached ``i, j`` ends, and the equal words it gains.
+
+    It goes on after edits that the equal words behind them make up for.
+    """
+    steps = sorted(((x, y) for x in range(_REACH + 1) for y in range(_REACH + 1)), key=lambda e: (max(e), e[0] != e[1], e))
+    inside = lambda i, j: 0 <= i < len(a) and 0 <= j < len(b)
+    best, best_score, equal, score = (i, j, 0), 0.0, 0, 0.0
+    while True:
+        while inside(i, j) and a[i] == b[j]:
+            i, j, equal, score = i + step, j + step, equal + 1, score + 1
+        if score >= best_score:
+            best, best_score = (i, j, equal), score
+        for x, y in steps[1:]:
+            k, l = i + x * step, j + y * step
+            if inside(k, l) and inside(k + step, l + step) and a[k] == b[l] and a[k + step] == b[l + step]:
+                i, j, score = k, l, score - _EDIT * max(x, y)
+                break
+        else:
+            return best
+        if score < best_score - _EDIT * _REACH:
+            return best
 
 
 def align(a: list[int], b: list[int], chain: list[Match]) -> tuple[int, int, int, int, int]:
     """``(a_start, a_stop, b_start, b_stop, equal)`` of the passages around a chain, ``equal`` words matching."""
     i, j = chain[0]
-    while i and j and a[i - 1] == b[j - 1]:
-        i, j = i - 1, j - 1
-    start, equal = (i, j), 0
+    start_i, start_j, equal = _further(a, b, i - 1, j - 1, -1)
     for next_i, next_j in chain:
         if next_i > i and next_j > j:
             between = a[i:next_i], b[j:next_j]
             equal += len(between[0]) if between[0] == between[1] else _common(*between)
-        i, j = max(i, next_i), max(j, next_j)
+            i, j = next_i, next_j
         while i < len(a) and j < len(b) and a[i] == b[j]:
             i, j, equal = i + 1, j + 1, equal + 1
-    return start[0], i, start[1], j, equal
+    i, j, more = _further(a, b, i, j, 1)
+    return start_i + 1, i, start_j + 1, j, equal + more
+
+
+def shared_runs(a: np.ndarray, b: np.ndarray) -> list[Match]:
+    """Runs of ``MATCH`` words of ``a`` with their first place in ``b``; of overlapping ones, every ``MATCH``-th and the last."""
+    here, there = shingle_hashes(a, MATCH), shingle_hashes(b, MATCH)
+    if not len(here) or not len(there):
+        return []
+    known, first = np.unique(there, return_index=True)
+    at = np.minimum(np.searchsorted(known, here), len(known) - 1)
+    i = np.flatnonzero(known[at] == here)
+    j = first[at[i]]
+    begins = np.ones(len(i) + 1, bool)
+    begins[1:-1] = (np.diff(i) != 1) | (np.diff(j) != 1)
+    since = np.arange(len(i)) - np.maximum.accumulate(np.where(begins[:-1], np.arange(len(i)), 0))
+    kept = (since % MATCH == 0) | begins[1:]
+    return list(zip(i[kept].tolist(), j[kept].tolist(), strict=True))
+
+
+def passages(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, int, float]]:
+    """``(start, stop, source_start, source_stop, equal, identity)`` of the passages of ``a`` that ``b`` has too."""
+    words, source = a.tolist(), b.tolist()
+    found: list[tuple[int, int, int, int, int, float]] = []
+    waiting = chains(shared_runs(a, b))[::-1]
+    while waiting:
+        chain = waiting.pop()
+        (i, j), (k, l) = chain[0], chain[-1]
+        if min(k - i, l - j) < _LEAST_SPAN or any(p[0] <= i < p[1] and p[2] <= j < p[3] for p in found):
+            continue
+        start, stop, source_start, source_stop, equal = align(words, source, chain)
+        if equal < LEAST_WORDS:
+            continue
+        identity = equal / max(stop - start, source_stop - source_start)
+        if identity >= LEAST_IDENTITY:
+            found.append((start, stop, source_start, source_stop, equal, identity))
+        else:
+            gaps = [max(y[0] - x[0], y[1] - x[1]) for x, y in zip(chain, chain[1:])]
+            cut = gaps.index(max(gaps)) + 1
+            waiting += [chain[cut:], chain[:cut]]
+    return found
 
 
 _SEED = "seed long, doc_id long, place int, spread long"
-_CHAIN = "doc_id long, source_id long, chain array<struct<i:int,j:int>>, a_from int, a_to int, b_from int, b_to int"
 _PASSAGE = (
     "doc_id long, start int, stop int, source_id long, source_start int, source_stop int, equal_words int, identity double"
 )
@@ -143,7 +231,7 @@ def _seed_rows(busy: np.ndarray) -> Callable:
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [seeds(word_hashes(t)) for t in batch["text"]]
+            found = [all_seeds(word_hashes(t)) for t in batch["text"]]
             seed = np.concatenate([h for _, h in found] or [np.zeros(0, np.uint64)]).view(np.int64)
             doc_id = pd.Series(np.repeat(batch["doc_id"].to_numpy(), [len(at) for at, _ in found]), dtype="Int64")
             place = np.concatenate([at for at, _ in found] or [np.zeros(0, np.int64)]).astype(np.int32)
@@ -173,28 +261,12 @@ def _matches(texts: DataFrame) -> DataFrame:
     )
 
 
-def _chain_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, source_id, matches in zip(batch["doc_id"], batch["source_id"], batch["matches"], strict=True):
-            for chain in chains([(m["i"], m["j"]) for m in matches]):
-                (i, j), (k, l) = chain[0], chain[-1]
-                if min(k - i, l - j) >= _LEAST_SPAN:
-                    ends = max(i - _MARGIN, 0), k + SEED + _MARGIN, max(j - _MARGIN, 0), l + SEED + _MARGIN
-                    rows.append((doc_id, source_id, [{"i": x, "j": y} for x, y in chain], *ends))
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in _CHAIN.split(", ")])
-
-
 def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for r in batch.itertuples():
-            chain = [(m["i"] - r.a_from, m["j"] - r.b_from) for m in r.chain]
-            start, stop, source_start, source_stop, equal = align(r.a.tolist(), r.b.tolist(), chain)
-            identity = equal / max(stop - start, source_stop - source_start)
-            if equal >= LEAST_WORDS and identity >= LEAST_IDENTITY:
-                places = start + r.a_from, stop + r.a_from, r.source_id, source_start + r.b_from, source_stop + r.b_from
-                rows.append((r.doc_id, *places, equal, identity))
+            for start, stop, source_start, source_stop, equal, identity in passages(r.a.view(np.uint64), r.b.view(np.uint64)):
+                rows.append((r.doc_id, start, stop, r.source_id, source_start, source_stop, equal, identity))
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PASSAGE.split(", ")])
 
 
@@ -208,20 +280,19 @@ def fuzzy_passages(docs: DataFrame) -> DataFrame:
     skipped, and rows that repeat an id count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    # Most pairs share a phrase only; their few matches lie too close for a passage.
+    # Most pairs share a phrase only; their few links lie too close for a passage.
+    i, j = F.col("i"), F.col("j")
     pairs = _matches(texts).groupBy("doc_id", "source_id").agg(
-        F.collect_list(F.struct("i", "j")).alias("matches"), (F.max("i") - F.min("i")).alias("span")
+        F.min("i").alias("low"), F.least(F.max(i) - F.min(i), F.max(j) - F.min(j)).alias("span")
     )
-    found = pairs.where(F.col("span") >= _LEAST_SPAN).drop("span").mapInPandas(_chain_rows, _CHAIN)
+    pairs = pairs.where((F.col("low") < 0) | (F.col("span") >= _LEAST_SPAN)).select("doc_id", "source_id")
 
-    @F.pandas_udf("array<int>")
-    def words(text: pd.Series, start: pd.Series, stop: pd.Series) -> pd.Series:
-        return pd.Series(
-            [word_hashes(t)[a:b].astype(np.uint32).view(np.int32) for t, a, b in zip(text, start, stop, strict=True)], dtype=object
-        )
+    @F.pandas_udf("array<long>")
+    def words(text: pd.Series) -> pd.Series:
+        return pd.Series([word_hashes(t).view(np.int64) for t in text], dtype=object)
 
-    sides = found.join(texts, "doc_id").withColumn("a", words("text", "a_from", "a_to")).drop("text")
+    sides = pairs.join(texts, "doc_id").withColumnRenamed("text", "here")
     # The same exchange of the texts serves both joins.
     sides = sides.alias("p").join(texts.alias("s"), F.col("p.source_id") == F.col("s.doc_id")).select("p.*", "s.text")
-    sides = sides.withColumn("b", words("text", "b_from", "b_to")).drop("text")
+    sides = sides.select("doc_id", "source_id", words("here").alias("a"), words("text").alias("b"))
     return sides.mapInPandas(_passage_rows, _PASSAGE).distinct()

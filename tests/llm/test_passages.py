@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from learnview.llm.decontaminate import contaminated, tiles, without_contaminated
-from learnview.llm.fuzzy_passages import _busiest, align, chains, fuzzy_passages
+from learnview.llm.fuzzy_passages import LEAST_IDENTITY, LEAST_WORDS, _busiest, _common, align, chains, fuzzy_passages
 from learnview.llm.quality import good_documents, posteriors, train
 
 
@@ -116,6 +116,48 @@ def test_passage_that_all_documents_share_is_linked_to_the_first(spark):
     assert sorted(map(tuple, got)) == [(n, 0, 60) for n in range(1, 400)]
 
 
+def test_passage_whose_phrases_occur_earlier_one_by_one(spark):
+    rng = random.Random(4)
+    phrases = [prose(rng, 12) for _ in range(5)]
+    texts = [f"{prose(rng, 30)} {p} {prose(rng, 30)}" for p in phrases]
+    texts += [f"{prose(rng, 50)} {' '.join(phrases)} {prose(rng, 20)}", f"{prose(rng, 9)} {' '.join(phrases)} {prose(rng, 70)}"]
+    got = fuzzy_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.start, r.stop, r.source_id, r.source_start) for r in got] == [(6, 9, 69, 5, 50)]
+
+
+@pytest.mark.parametrize("every, least", [(10, 0.98), (8, 0.98), (6, 0.95), (5, 0.9)])
+def test_passages_near_the_least_identity(spark, every, least):
+    rng = random.Random(every)
+    rows, wanted = [], set()
+    for n in range(200):
+        passage = prose(rng, 80).split()
+        edited = [prose(rng, 1) + "x" if rng.random() < 1 / every else w for w in passage]
+        rows += [(n, f"{prose(rng, 40)} {' '.join(passage)} {prose(rng, 40)}"), (1000 + n, f"{prose(rng, 30)} {' '.join(edited)} {prose(rng, 30)}")]
+        # Compared with every part of the passage, which is alike enough if one is.
+        same = np.cumsum([0, *(a == b for a, b in zip(passage, edited))])
+        if any(same[j] - same[i] >= max(LEAST_WORDS, LEAST_IDENTITY * (j - i)) for i in range(80) for j in range(i + 1, 81)):
+            wanted.add((1000 + n, n))
+    got = {(r.doc_id, r.source_id) for r in fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got <= wanted and len(got) >= least * len(wanted)
+
+
+def test_common_words_equal_plain_table():
+    rng = random.Random(5)
+    for _ in range(100):
+        a, b = ([rng.randint(0, 4) for _ in range(rng.randint(0, 20))] for _ in "ab")
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row = _next_row(row, x, b)
+        assert _common(a, b) == row[-1]
+
+
+def _next_row(row: list[int], x: int, b: list[int]) -> list[int]:
+    out = [0]
+    for n, y in enumerate(b):
+        out.append(row[n] + 1 if x == y else max(row[n + 1], out[n]))
+    return out
+
+
 def test_posteriors_recover_labels_from_noisy_votes():
     rng = np.random.default_rng(0)
     bad = rng.random(3000) < 0.3
