@@ -11,7 +11,8 @@ repeat is missed.
    from a sample, and sorted within each range.  Equal anchors stay together.
 3. Windows around equal anchors are compared, byte for byte, with those of
    earlier documents.  What the sorted stream of one batch ends with is carried
-   over the boundary to the next.
+   over the boundary to the next.  Anchors with very many windows around them, such as
+   a common phrase, would fill one task; equal windows of those meet by themselves.
 4. The covered bytes are cut from the texts.
 
 Documents that copy an earlier one whole are found first and take no further part.
@@ -28,6 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ANCHOR = 20
+#: Runs of windows around one anchor that are compared in one task, about a batch.
+BUSY = 10_000
 _SAMPLE_TEXTS, _SAMPLE_BYTES = 100, 1024
 _PART = 1 << 20  # bytes hashed at a time
 _MULTIPLIER, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
@@ -109,16 +112,16 @@ def _leading(words: np.ndarray) -> np.ndarray:
     return words.astype("<u8").byteswap()
 
 
-def _suffixes(window: int, splitters: np.ndarray) -> Callable:
-    """Runs whose anchor another text has, with the bytes of all their windows."""
+def _suffixes(window: int, splitters: np.ndarray, listed: str) -> Callable:
+    """Runs whose anchor is in the column ``listed``, with the bytes of all their windows."""
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for rows in _parts(batch[batch["keys"].notna()]):
+            for rows in _parts(batch[batch[listed].map(lambda keys: keys is not None and len(keys) > 0).astype(bool)]):
                 buffer, lengths = b"".join(rows["text"]), rows["text"].map(len).to_numpy()
                 text, start, stop, key = _anchor_runs(buffer, lengths, window)
                 # A key that another text shares is listed with every text that has it.
-                kept = np.isin(key, np.concatenate(rows["keys"].to_list()).astype(np.int64).view(np.uint64))
+                kept = np.isin(key, np.concatenate(rows[listed].to_list()).astype(np.int64).view(np.uint64))
                 text, start, stop, key = text[kept], start[kept], stop[kept], key[kept]
                 words = _words(buffer)
                 hashes = _hashes(words, ANCHOR)
@@ -176,6 +179,24 @@ def _repeats(window: int) -> Callable:
     return repeats
 
 
+def _busy_repeats(runs: DataFrame, window: int) -> DataFrame:
+    """Spans of ``runs`` (``doc_id, start, bytes``) that an earlier document has too, whatever their number.
+
+    Runs that equal one of an earlier document are repeats as a whole; only the others are
+    taken apart into windows.  First holders are found by aggregation, which starts before the shuffle.
+    """
+    first = runs.groupBy("bytes").agg(F.min("doc_id").alias("first"))
+    held = runs.join(first, "bytes")
+    stop = (F.col("start") + F.octet_length("bytes")).alias("stop")
+    copies = held.where("first < doc_id").select("doc_id", "start", stop)
+    # Not an equality, so that both branches read the same exchanges.
+    places = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - window)).alias("at")
+    new = held.where("first >= doc_id").select("doc_id", "start", "bytes", places)
+    windows = new.select("doc_id", (F.col("start") + F.col("at")).alias("start"), F.col("bytes").substr(F.col("at") + 1, F.lit(window)).alias("bytes"))
+    earliest = windows.groupBy("bytes").agg(F.min("doc_id").alias("first"))
+    return copies.unionByName(windows.join(earliest, "bytes").where("first < doc_id").select("doc_id", "start", stop))
+
+
 def _splitters(texts: DataFrame, window: int) -> np.ndarray:
     """Leading bytes that cut the suffixes into ranges of similar size, from a small fixed sample.
 
@@ -202,15 +223,24 @@ def _with_spans(docs: DataFrame, window: int) -> DataFrame:
     searched = texts.join(copies.select("doc_id", "copied"), "doc_id", "left")
     anchors = searched.mapInPandas(_anchors(window), "key long, doc_id long").where("doc_id is not null")
     same = Window.partitionBy("key")
-    ends = anchors.withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)})
+    ends = anchors.withColumns(
+        {"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same), "busy": F.count("*").over(same) > BUSY}
+    )
     shared = ends.where("low < high")
-    keys = shared.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-
-    suffixes = texts.join(keys, "doc_id", "left").mapInPandas(
-        _suffixes(window, _splitters(texts, window)), "range int, key long, doc_id long, start long, bytes binary"
+    keys = shared.groupBy("doc_id").agg(
+        F.collect_set(F.when(~F.col("busy"), F.col("key"))).alias("keys"),
+        F.collect_set(F.when(F.col("busy"), F.col("key"))).alias("busy_keys"),
     )
+
+    listed, splitters = texts.join(keys, "doc_id", "left"), _splitters(texts, window)
+    suffix = "range int, key long, doc_id long, start long, bytes binary"
+    suffixes = listed.mapInPandas(_suffixes(window, splitters, "keys"), suffix)
     ranged = suffixes.repartition("range").sortWithinPartitions("key", "doc_id", "start")
     spans = ranged.mapInPandas(_repeats(window), "doc_id long, start long, stop long")
+    # All columns stay, so that the exchange of the texts serves here too.
+    busy = listed.withColumn("text", F.when(F.size("busy_keys") > 0, F.col("text")))
+    busy = busy.mapInPandas(_suffixes(window, splitters, "busy_keys"), suffix).select("doc_id", "start", "bytes")
+    spans = spans.unionByName(_busy_repeats(busy, window))
     spans = spans.unionByName(copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("stop").cast("long")))
     by_doc = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("_spans"))
     return texts.join(by_doc, "doc_id", "left")

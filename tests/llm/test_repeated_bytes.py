@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from learnview.llm import repeated_bytes
 from learnview.llm.repeated_bytes import remove_repeats, repeat_report
 
 
@@ -53,6 +54,32 @@ def test_report_equals_comparison_of_all_windows(spark, batch):
     assert got == plain({3 * i: (t or "").encode() for i, t in enumerate(texts)})
 
 
+def test_many_windows_around_one_anchor_are_not_compared_in_one_task(spark, monkeypatch):
+    compare = repeated_bytes._repeats
+
+    def limited(window):
+        def repeats(batches):
+            def counted():
+                for batch in batches:
+                    assert not len(batch) or batch["key"].value_counts().max() <= 20
+                    yield batch
+
+            yield from compare(window)(counted())
+
+        return repeats
+
+    monkeypatch.setattr(repeated_bytes, "BUSY", 20, raising=False)
+    monkeypatch.setattr(repeated_bytes, "_repeats", limited)
+    rng = random.Random(9)
+    other = lambda: "".join(rng.choice("abcdefgh") for _ in range(60))
+    phrases = ["a phrase of many documents, forty bytes.", "one that is longer than a window, so that some windows are equal in all"]
+    texts = [other() + rng.choice("xy") + rng.choice(phrases) + rng.choice("xyz") * 12 + other() for _ in range(300)]
+    texts += [t[40:150] + t[40:150] for t in texts[::7]] + corpus()
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in repeat_report(docs).collect()}
+    assert got == plain({i: (t or "").encode() for i, t in enumerate(texts)})
+
+
 def test_removal_keeps_rows_columns_and_whole_characters(spark):
     passage = "é" * 30
     rows = [(1, "a" + passage, "s", None), (2, passage + "b", None, 5), (None, passage, "t", 1), (3, None, "u", 2), (3, None, "u", 2)]
