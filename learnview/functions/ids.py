@@ -61,3 +61,9 @@ def hex_id_column(df: DataFrame, name: str, strict: bool = False) -> Column:
 def object_id_strings(df: DataFrame, *names: str, strict: bool = False) -> DataFrame:
     """Replace each binary id column in ``names`` with its hex text, in place."""
     return df.withColumns({n: hex_id_column(df, n, strict) for n in names})
+
+
+def bytes_as_hex(df: DataFrame, *names: str) -> DataFrame:
+    """Binary columns among ``names`` (by default all) as lowercase hex text, two characters per byte, of any length."""
+    binary = [f.name for f in df.schema.fields if isinstance(f.dataType, T.BinaryType) and f.name in (names or df.columns)]
+    return df.withColumns({name: F.lower(F.hex(F.col(f"`{name}`"))) for name in binary})

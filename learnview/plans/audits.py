@@ -116,22 +116,23 @@ def orphan_detail_views(page_views: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def _row_count(df: DataFrame | None) -> int | None:
+    """Rows of a table, or None when it cannot be read."""
+    try:
+        return None if df is None else df.count()
+    except Exception:
+        return None
+
+
 def source_readiness(tables: dict[str, DataFrame | None]) -> DataFrame:
-    """``(source, n_rows, is_empty)`` per table; an unreadable table (None) has null counts.
+    """``(source, n_rows, is_empty)`` per table; an unreadable table (None, or with damaged files) has null counts.
 
-    All counts run as one Spark job over a union of single-row aggregates.
+    Each table is counted on its own, so that a damaged one does not hide the others.
     """
     spark = SparkSession.getActiveSession()
-    parts = []
-    for name, df in tables.items():
-        if df is None:
-            parts.append(
-                spark.range(1).select(F.lit(name).alias("source"), F.lit(None).cast("long").alias("n_rows"))
-            )
-        else:
-            parts.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("source"), "n_rows"))
-    counts = reduce(DataFrame.unionByName, parts)
-    return counts.select("source", "n_rows", (F.col("n_rows") == 0).alias("is_empty"))
+    counts = [(name, _row_count(df)) for name, df in tables.items()]
+    report = spark.createDataFrame(counts, "source string, n_rows long")
+    return report.select("source", "n_rows", (F.col("n_rows") == 0).alias("is_empty"))
 
 
 def read_sources(spark: SparkSession, root: str, names=REQUIRED_SOURCES) -> dict[str, DataFrame | None]:

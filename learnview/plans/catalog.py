@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnview.functions.dates import iso_date
-from learnview.functions.ids import hex_id_column, object_id_created_at
+from learnview.functions.ids import bytes_as_hex, hex_id_column, object_id_created_at
 from learnview.operators.lookups import (
     lookup_table,
     map_organization,
@@ -31,13 +31,13 @@ def collections_table(collections: DataFrame) -> DataFrame:
 
 
 def users_table(users: DataFrame) -> DataFrame:
-    """Site user accounts, every column as stored; ``_id`` as hex."""
-    return _hex_id(users)
+    """Site user accounts, every column as stored; ``_id`` as hex, whatever its length."""
+    return bytes_as_hex(users, "_id")
 
 
 def files_table(files: DataFrame) -> DataFrame:
     """``_id, extension`` of stored files."""
-    return _hex_id(files).select("_id", "extension")
+    return bytes_as_hex(files, "_id").select("_id", "extension")
 
 
 def learning_objects_table(objects: DataFrame) -> DataFrame:
@@ -165,15 +165,16 @@ def normalize_dates(objects: DataFrame, strict: bool = False) -> DataFrame:
 def latest_object_versions(objects: DataFrame) -> DataFrame:
     """The newest stored version per non-null cuid (greatest version, then greatest ``_id`` bytes).
 
-    A max over a struct ordered by ``(version, _id)`` is aggregated partially
-    before the shuffle, so a cuid with very many versions does not load one
-    task with all its rows.
+    The maximum is aggregated partially before the shuffle, so a cuid with very
+    many versions does not load one task with all its rows.  Only ``version`` and
+    ``_id`` are compared; other columns may be of any type, maps included.
     """
     other = [c for c in objects.columns if c not in ("cuid", "version", "_id")]
+    row = F.struct("version", "_id", *[F.col(f"`{c}`") for c in other])
     best = (
         objects.where(F.col("cuid").isNotNull())
         .groupBy("cuid")
-        .agg(F.max(F.struct("version", "_id", *[F.col(f"`{c}`") for c in other])).alias("_b"))
+        .agg(F.max_by(row, F.struct("version", "_id")).alias("_b"))
     )
     picked = best.select("cuid", "_b.*")
     return picked.select(

@@ -18,8 +18,14 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _valid_json(body):
-    """Whether the whole text is one JSON value, of any size."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    """Whether the whole text is one JSON value, of any size.
+
+    It must make an array of one element, and still be one element when another
+    follows; text that closes the array early passes the first test only.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def report_ingest(responses: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,8 +1,7 @@
 """Reading source collections as DataFrames.
 
 Sources are document-store exports: Parquet (the default) or JSON lines in
-the store's extended JSON, where ids appear as ``{"$oid": "..."}`` and dates
-as ``{"$date": ...}``.  Reads apply a declared schema to the columns a job
+the store's extended JSON (:mod:`learnview.sources.extended_json`).  Reads apply a declared schema to the columns a job
 needs and pass any other columns through.
 """
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnview.sources import schemas
+from learnview.sources.extended_json import read_documents
 
 
 def typed(column: Column, have: T.DataType, want: T.DataType) -> Column:
@@ -90,22 +90,6 @@ def read_table(spark: SparkSession, root: str, name: str, declared: bool = True)
     return df
 
 
-def _unwrap_oid(c: Column) -> Column:
-    """Hex id text from ``{"$oid": "..."}`` JSON or plain hex, as 12 bytes."""
-    return F.unhex(F.coalesce(F.get_json_object(c, "$['$oid']"), c))
-
-
-def _unwrap_date(c: Column) -> Column:
-    """Instant from ``{"$date": "<iso>"}``, ``{"$date": {"$numberLong": "<ms>"}}`` or ISO text."""
-    text = F.get_json_object(c, "$['$date']")
-    millis = F.get_json_object(c, "$['$date']['$numberLong']")
-    return F.coalesce(
-        F.timestamp_millis(millis.cast("long")),
-        F.try_to_timestamp(text),
-        F.try_to_timestamp(c),
-    )
-
-
 def collection_scan(
     spark: SparkSession,
     path: str,
@@ -115,32 +99,13 @@ def collection_scan(
     """Load an exported document collection, keeping nested fields.
 
     ``fmt`` is ``parquet`` or ``json`` (JSON lines, extended JSON allowed).
-    With ``schema``, the declared columns are typed (top-level binary ids and
-    timestamps are unwrapped from their extended-JSON form) and other columns
-    pass through.
+    With ``schema``, the declared columns come first, typed, and fields that it
+    does not declare follow, inside structs too.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
-        return conform(df, schema) if schema is not None else df
-    if fmt != "json":
+    elif fmt == "json":
+        df = read_documents(spark, path, schema)
+    else:
         raise ValueError(f"unsupported collection format {fmt!r}")
-    if schema is None:
-        return spark.read.json(path)
-    wrapped = {T.BinaryType(): _unwrap_oid, T.TimestampType(): _unwrap_date}
-    read_schema = T.StructType(
-        [
-            T.StructField(f.name, T.StringType() if f.dataType in wrapped else f.dataType, True)
-            for f in schema.fields
-        ]
-    )
-    # Undeclared columns keep the type that the data show.
-    found = spark.read.json(path).schema.fields
-    extra = [f for f in found if f.name not in read_schema.fieldNames()]
-    raw = spark.read.schema(T.StructType(read_schema.fields + extra)).json(path)
-    return raw.select(
-        *[
-            wrapped[f.dataType](F.col(f.name)).alias(f.name) if f.dataType in wrapped else F.col(f.name)
-            for f in schema.fields
-        ],
-        *[F.col(f"`{f.name}`") for f in extra],
-    )
+    return conform(df, schema) if schema is not None else df
