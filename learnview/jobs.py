@@ -21,7 +21,8 @@ from learnview.functions.dates import utc_date
 from learnview.functions.urls import browse_url_condition, full_url, last_path_piece, path_piece
 from learnview.operators import approx, traffic
 from learnview.operators.lookups import lookup_table
-from learnview.plans import activity, audits, catalog, engagement, reports, search
+from learnview.plans import activity, anomalies, audits, catalog, corrections, engagement, recommendations, reports, search
+from learnview.plans import term_matches
 from learnview.session import run_folder
 from learnview.sources import export
 from learnview.sources.ingest import page_views_ingest as ingest_page_views
@@ -242,6 +243,11 @@ def daily_object_views(spark, root):
     return engagement.daily_object_views(_t(spark, root, "page_views"), _t(spark, root, "objects_index"))
 
 
+def traffic_anomalies(spark, root):
+    """Days on which a learning object's views leave their weekly pattern."""
+    return anomalies.traffic_anomalies(_t(spark, root, "page_views"), _t(spark, root, "objects_index"))
+
+
 def views_by_author(spark, root):
     """Released detail-page views per author."""
     return engagement.views_by_author(_t(spark, root, "page_views"), _t(spark, root, "objects_index"))
@@ -394,7 +400,17 @@ def top_search_terms(spark, root):
 
 def search_term_coverage(spark, root):
     """Search terms with their visits and the released learning objects that match."""
-    return search.search_term_coverage(_t(spark, root, "page_views"), _t(spark, root, "objects"))
+    return term_matches.search_term_coverage(_t(spark, root, "page_views"), _t(spark, root, "objects"))
+
+
+def ranked_search_results(spark, root):
+    """The ten best matching released learning objects of every search term."""
+    return term_matches.ranked_search_results(_t(spark, root, "page_views"), _t(spark, root, "objects"))
+
+
+def search_term_corrections(spark, root):
+    """Catalogue words one edit away from search words that match nothing."""
+    return corrections.search_term_corrections(_t(spark, root, "page_views"), _t(spark, root, "objects"))
 
 
 def search_terms_by_topic(spark, root):
@@ -435,6 +451,16 @@ def user_download_activity(spark, root):
     return activity.user_download_activity(_t(spark, root, "downloads"))
 
 
+def related_objects(spark, root):
+    """The ten learning objects whose downloading users overlap most with each one's."""
+    return recommendations.related_objects(_t(spark, root, "downloads"))
+
+
+def version_at_download(spark, root):
+    """The version each download got and the newest there is now."""
+    return recommendations.version_at_download(_t(spark, root, "downloads"), _t(spark, root, "objects"))
+
+
 def object_rating_summary(spark, root):
     """Rating counts, mean valid score and comments per rated version."""
     return activity.object_rating_summary(_t(spark, root, "ratings"), _t(spark, root, "objects"))

@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnview import jobs
-from learnview.plans.search import search_term_coverage
+from learnview.plans.term_matches import search_term_coverage
 
 DIGITS = re.compile(r"^[0-9]+$")
 
