@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnview.llm import decontaminate, fuzzy_passages, nearest_vectors, packing, quality, repeated_bytes, simhash
+from learnview.llm import decontaminate, filter_audit, fuzzy_passages, nearest_vectors, packing, quality, repeated_bytes, simhash
 from learnview.llm import token_counts, token_file, url_rules
 from learnview.llm.tokens import tokenizer_json
 from learnview.session import run_folder
@@ -87,3 +87,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near duplicates."""
     found = simhash.near_duplicates(_read(spark, root, "documents"), size=3, bits=2)
     return found.select("doc_id", simhash.fingerprint_hex(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove from each source, in every order of the filters."""
+    return filter_audit.filter_interactions(_read(spark, root, "documents"), _read(spark, root, "labels"))
