@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnview.llm import decontaminate, filter_audit, fuzzy_passages, nearest_vectors, packing, quality, repeated_bytes, simhash
-from learnview.llm import token_counts, token_file, url_rules
+from learnview.llm import superminhash, token_counts, token_file, url_rules
 from learnview.llm.tokens import tokenizer_json
 from learnview.session import run_folder
 from learnview.sources.tables import table_path
@@ -92,3 +92,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def filter_orders(spark: SparkSession, root: str) -> DataFrame:
     """What five document filters remove from each source, in every order of the filters."""
     return filter_audit.filter_interactions(_read(spark, root, "documents"), _read(spark, root, "labels"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles."""
+    return superminhash.near_duplicates(_read(spark, root, "documents"), size=4, percent=80)
