@@ -6,15 +6,16 @@ j-th of them; each place keeps the smallest value.  Ranks of one shingle differ,
 signatures vary less than independent minima, and a document with many shingles is
 done after the first few ranks.
 
-Documents that agree on a whole band of the signature are compared on their full
-sets.  A bucket of many documents is not paired out: all are compared with a few
-pivots.  Distances between sets obey the triangle inequality, so a document linked
+Documents that agree on a whole band of the signature, and on most of one bit from
+each of its places, are compared on their full sets.  A bucket of many documents is
+not paired out: all are compared with a few pivots.  Distances between sets obey the triangle inequality, so a document linked
 to a pivot is settled once everything that isn't linked to the pivot is too far away.
 The rest meets more pivots, twice as many every time, until nothing is left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -30,6 +31,12 @@ from learnview.session import checkpoint_root
 
 #: Two sets with a similarity of 0.8 share no band with a probability of 5e-8.
 BANDS, ROWS = 32, 4
+#: Nor do they differ in more bits of their sketches, with a probability of 3e-7.
+UNLIKE = 32
+#: Documents of one bucket that are paired with each other.
+SMALL = 256
+#: Ids that are sent to every task to pick texts; more are joined by a shuffle.
+FEW_IDS = 2_000_000
 _word_hash = _Remembered(xxhash.xxh64_intdigest)
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
@@ -63,7 +70,8 @@ def signature(shingles: np.ndarray, places: int) -> np.ndarray:
             place, first = at, at
         else:
             if order is None:  # only now does the permutation matter
-                order = np.tile(np.arange(places), (len(shingles), 1))
+                order = np.empty((len(shingles), places), np.int16)
+                order[:] = np.arange(places)
                 order[each, 0], order[each, first] = first, 0
             place = order[each, at]
             order[each, at] = order[each, rank]
@@ -73,25 +81,31 @@ def signature(shingles: np.ndarray, places: int) -> np.ndarray:
     return best
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray:
-    """One hash for every band of the signature."""
-    rows = signature(shingles, BANDS * ROWS).reshape(BANDS, ROWS)
+def _bands(values: np.ndarray) -> np.ndarray:
+    """One hash for every band of a signature."""
+    rows = values.reshape(BANDS, ROWS)
     h = np.arange(1, BANDS + 1, dtype=np.uint64)
     for i in range(ROWS):
         h = _mixed(h * np.uint64(0x9E3779B97F4A7C15) + rows[:, i])
     return h.view(np.int64)
 
 
+def _sketch(values: np.ndarray) -> np.ndarray:
+    """One bit of every place of a signature, as two integers."""
+    return np.packbits((values & np.uint64(1)).astype(bool)).view(np.int64)
+
+
 def _summaries(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n, node, bands``: ``node`` names the set, whoever has it."""
+    """``doc_id, n, node, bands, sketch``: ``node`` names the set, whoever has it."""
 
-    @F.pandas_udf("n long, node binary, bands array<long>")
+    @F.pandas_udf("n long, node binary, bands array<long>, sketch array<long>")
     def of(texts: pd.Series) -> pd.DataFrame:
         out = []
         for text in texts:
             s = shingle_set(text, size)
-            out.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), _bands(s) if len(s) else None))
-        return pd.DataFrame(out, columns=["n", "node", "bands"])
+            values = signature(s, BANDS * ROWS)
+            out.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), _bands(values), _sketch(values)))
+        return pd.DataFrame(out, columns=["n", "node", "bands", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), of(F.coalesce("text", F.lit(""))).alias("s")).select("doc_id", "s.*")
 
@@ -99,22 +113,19 @@ def _summaries(docs: DataFrame, size: int) -> DataFrame:
 def _sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """``node, shingles`` of the wanted ``nodes`` (``node, doc_id`` of one document that has the set)."""
 
-    @F.pandas_udf("struct<node: binary, shingles: array<long>>")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(t, size) for t in texts]
-        return pd.DataFrame({"node": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingle_set(t, size) for t in batch["text"]]
+            names = [xxhash.xxh3_128_digest(s.tobytes()) for s in found]
+            yield pd.DataFrame({"node": names, "shingles": [s.view(np.int64) for s in found]})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(nodes.select("doc_id").distinct(), "doc_id", "left_semi")
-    found = texts.select(of(F.coalesce("text", F.lit(""))).alias("s")).select("s.*")
+    ids = nodes.select("doc_id").distinct().checkpoint()
+    ids = F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").select("text")
+    found = texts.mapInPandas(sets, "node binary, shingles array<long>")
     return found.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
-def _shared_buckets(members: DataFrame) -> DataFrame:
-    """Members of buckets that still hold two or more."""
-    several = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("bucket")
-    return members.join(several, "bucket", "left_semi")
-
-
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pivot, node, distance, linked`` of pairs whose sizes allow a link."""
     small, large = F.least("n", "pivot_n"), F.greatest("n", "pivot_n")
@@ -126,14 +137,30 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.select("pivot", "node", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= percent * union).alias("linked"))
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def _paired(members: DataFrame) -> DataFrame:
+    """Every two members of a bucket whose sketches don't rule out a link; buckets are small."""
+    other = members.select("bucket", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.col("sketch").alias("_s"))
+    differ = [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("_s")[i])) for i in range(2)]
+    alike = (F.col("node") > F.col("pivot")) & (differ[0] + differ[1] <= UNLIKE)
+    return members.join(other, "bucket").where(alike).select("pivot", "pivot_n", "node", "n").distinct()
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pivot, node`` links that join exactly the sets that share a bucket and are similar, directly or through others.
 
-    ``members`` holds ``bucket, node, n``.  Each turn takes the pivots and the
-    settled members out of their buckets.
+    ``members`` holds ``bucket, node, n, sketch``.  Each turn pairs the members of
+    small buckets with each other, and takes the pivots and the settled members out
+    of large ones.
     """
     found, pivots = [], 1
-    while not members.isEmpty():
+    while True:
+        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        small, large = (sizes.where(c).select("bucket") for c in (F.col("_n") <= SMALL, F.col("_n") > SMALL))
+        pairs = _paired(members.join(small, "bucket", "left_semi"))
+        found.append(_compared(pairs, sets, percent).where("linked").select("pivot", "node").checkpoint())
+        members = members.join(large, "bucket", "left_semi").checkpoint()
+        if members.isEmpty():
+            return reduce(DataFrame.unionByName, found)
         order = Window.partitionBy("bucket").orderBy("node")
         chosen = members.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= pivots)
         chosen = chosen.select("bucket", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"))
@@ -149,9 +176,8 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | Non
         far = F.col("gap").isNull() | (F.col("gap") > F.col("distance") + (1 - percent / 100) + 1e-9)
         settled = seen.where("linked").join(gaps, ["bucket", "pivot"]).where(far).select("bucket", "node")
         done = settled.unionByName(chosen.select("bucket", F.col("pivot").alias("node")))
-        members = _shared_buckets(members.join(done, ["bucket", "node"], "left_anti")).checkpoint()
+        members = members.join(done, ["bucket", "node"], "left_anti")
         pivots *= 2
-    return reduce(DataFrame.unionByName, found) if found else None
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -167,22 +193,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     checkpoint_root(docs.sparkSession)
     rows = _summaries(docs, size).checkpoint()
     named = rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in ("n", "bands", "sketch")]
+    )
+    dealt = named.select(F.explode("bands").alias("bucket"), "node", "n", "sketch", "first")
+    several = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("bucket")
+    members = dealt.join(several, "bucket", "left_semi").checkpoint()
+    sets = _sets(docs, members.select("node", F.col("first").alias("doc_id")).distinct(), size).checkpoint()
+    links = _links(members.drop("first"), sets, percent)
+    ids = members.select("node", "first").distinct()
+    edges = links.join(ids.withColumnRenamed("first", "a"), "node").select("pivot", "a")
+    edges = edges.join(ids.select(F.col("node").alias("pivot"), F.col("first").alias("b")), "pivot").select("a", "b")
+    joined = connected_components(edges, "a", "b").withColumnRenamed("node", "first")
+    components = named.select("node", "first").join(joined, "first", "left").select(
+        "node", F.coalesce("component", "first").alias("component")
     )
-    members = _shared_buckets(named.select(F.explode("bands").alias("bucket"), "node", "n")).checkpoint()
-    wanted = named.join(members.select("node").distinct(), "node", "left_semi")
-    sets = _sets(docs, wanted.select("node", F.col("first").alias("doc_id")), size).checkpoint()
-    links = _links(members, sets, percent)
-    ids = named.select("node", "first")
-    if links is None:
-        components = ids.withColumn("component", F.col("first"))
-    else:
-        edges = links.join(ids.withColumnRenamed("first", "a"), "node").drop("node").withColumnRenamed("pivot", "node")
-        edges = edges.join(ids.withColumnRenamed("first", "b"), "node").select("a", "b")
-        joined = connected_components(edges, "a", "b").withColumnRenamed("node", "first")
-        components = ids.join(joined, "first", "left").select("node", "first", F.coalesce("component", "first").alias("component"))
     own = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    grouped = rows.select("doc_id", "n", "node").join(components.select("node", "component"), "node", "left")
+    grouped = rows.select("doc_id", "n", "node").join(components, "node", "left")
     return grouped.select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id")).withColumn(
         "kept", F.col("doc_id") == F.col("component_id")
     )

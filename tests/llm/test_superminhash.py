@@ -49,7 +49,9 @@ def _copies(rng, words, n, most):
     return out
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("few", [0, 10**6])
+def test_groups_match_all_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr(superminhash, "FEW_IDS", few)
     rng = random.Random(5)
     texts = [None, "", " \t\n", "one", "ONE", "one two", "one two three", "É é", "é é", "a b c d", "a b c d", "a\x1cb c d", "a " * 50_000]
     base = [f"w{rng.randrange(300)}" for _ in range(120)]
@@ -64,7 +66,8 @@ def test_groups_match_all_pairs(spark):
 
 def test_large_buckets_settle_with_few_pivots(spark, monkeypatch):
     # One band of one row puts nearly unrelated texts into the same bucket.
-    monkeypatch.setattr(superminhash, "_bands", lambda s: np.array([7], np.int64))
+    monkeypatch.setattr(superminhash, "_bands", lambda values: np.array([7], np.int64))
+    monkeypatch.setattr(superminhash, "SMALL", 5)
     rng = random.Random(8)
     texts = [t for k in range(12) for t in _copies(rng, [f"{k // 3}w{i}" for i in range(60)] + [f"{k}v{i}" for i in range(60)], 8, 6)]
     _check(spark, list(enumerate(texts)))
