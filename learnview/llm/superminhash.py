@@ -7,16 +7,15 @@ signatures vary less than independent minima, and a document with many shingles
 done after the first few ranks.
 
 Documents that agree on a whole band of the signature, and on most of one bit from
-each of its places, are compared on their full sets.  A bucket of many documents is
-not paired out: all are compared with a few pivots.  Distances between sets obey the triangle inequality, so a document linked
-to a pivot is settled once everything that isn't linked to the pivot is too far away.
-The rest meets more pivots, twice as many every time, until nothing is left.
+each of its places, may be similar.  Such pairs are never listed: a spanning forest
+of them says which documents belong to one cluster, and the full sets of a cluster
+meet once.  There a forest of the truly similar ones is grown, in which a document
+is compared only with those not yet reached.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,8 +32,8 @@ from learnview.session import checkpoint_root
 BANDS, ROWS = 32, 4
 #: Nor do they differ in more bits of their sketches, with a probability of 3e-7.
 UNLIKE = 32
-#: Documents of one bucket that are paired with each other.
-SMALL = 256
+#: Sets of one cluster that are compared in one task; larger clusters meet in pairs of such blocks.
+BLOCK = 2_000
 #: Ids that are sent to every task to pick texts; more are joined by a shuffle.
 FEW_IDS = 2_000_000
 _word_hash = _Remembered(xxhash.xxh64_intdigest)
@@ -126,58 +125,76 @@ def _sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     return found.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pivot, node, distance, linked`` of pairs whose sizes allow a link."""
-    small, large = F.least("n", "pivot_n"), F.greatest("n", "pivot_n")
-    near = pairs.where(100 * small >= percent * large)
-    both = near.join(sets.withColumnRenamed("shingles", "a"), "node")
-    both = both.join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("b")), "pivot")
-    shared = both.select("pivot", "node", (F.col("n") + F.col("pivot_n")).alias("sum"), F.size(F.array_intersect("a", "b")).alias("shared"))
-    union = F.col("sum") - F.col("shared")
-    return shared.select("pivot", "node", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= percent * union).alias("linked"))
-
-
-def _paired(members: DataFrame) -> DataFrame:
-    """Every two members of a bucket whose sketches don't rule out a link; buckets are small."""
-    other = members.select("bucket", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.col("sketch").alias("_s"))
-    differ = [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("_s")[i])) for i in range(2)]
-    alike = (F.col("node") > F.col("pivot")) & (differ[0] + differ[1] <= UNLIKE)
-    return members.join(other, "bucket").where(alike).select("pivot", "pivot_n", "node", "n").distinct()
-
-
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pivot, node`` links that join exactly the sets that share a bucket and are similar, directly or through others.
-
-    ``members`` holds ``bucket, node, n, sketch``.  Each turn pairs the members of
-    small buckets with each other, and takes the pivots and the settled members out
-    of large ones.
+def _forest(n: int, like: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Edges that join ``0 .. n - 1`` exactly as all pairs would for which ``like(i, others)`` holds."""
+    edges, queue, rest = [], [], np.arange(n)
+    while len(rest):
+        if not queue:
+            queue, rest = [int(rest[0])], rest[1:]
+        i = queue.pop()
+        found = like(i, rest)
+        edges += [(i, int(j)) for j in rest[found]]
+        queue += rest[found].tolist()
+        rest = rest[~found]
+    return edges
+
+
+def _clusters(sets: DataFrame) -> DataFrame:
+    """``node, component`` of sets that are joined by shared bands and like sketches."""
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([b for b in batches if len(b)] or [pd.DataFrame(columns=["bucket", "node", "sketch"])])
+        nodes, edges = rows["node"].to_numpy(), []
+        # Unsigned, as the bits of a negative number are counted without its sign.
+        sketches = np.array(rows["sketch"].tolist(), np.int64).reshape(-1, 2).view(np.uint64)
+        cuts = [0, *(np.flatnonzero(np.diff(rows["bucket"].to_numpy(np.int64))) + 1), len(rows)]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            some = sketches[start:end]
+            near = _forest(end - start, lambda i, others: np.bitwise_count(some[others] ^ some[i]).sum(1) <= UNLIKE)
+            edges += [(nodes[start + i], nodes[start + j]) for i, j in near]
+        yield pd.DataFrame(edges, columns=["a", "b"])
+
+    dealt = sets.select(F.explode("bands").alias("bucket"), "node", "sketch")
+    shared = dealt.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("_n > 1")
+    # The window leaves the rows of a bucket together.
+    edges = shared.select("bucket", "node", "sketch").mapInPandas(join, "a binary, b binary").distinct()
+    return connected_components(edges, "a", "b")
+
+
+def _links(clustered: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links between the documents ``first`` that join the similar sets of every cluster.
+
+    ``clustered`` holds ``component, first, shingles``.
     """
-    found, pivots = [], 1
-    while True:
-        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        small, large = (sizes.where(c).select("bucket") for c in (F.col("_n") <= SMALL, F.col("_n") > SMALL))
-        pairs = _paired(members.join(small, "bucket", "left_semi"))
-        found.append(_compared(pairs, sets, percent).where("linked").select("pivot", "node").checkpoint())
-        members = members.join(large, "bucket", "left_semi").checkpoint()
-        if members.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        order = Window.partitionBy("bucket").orderBy("node")
-        chosen = members.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= pivots)
-        chosen = chosen.select("bucket", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"))
-        met = members.join(chosen, "bucket").where(F.col("node") != F.col("pivot"))
-        compared = _compared(met.select("pivot", "pivot_n", "node", "n").distinct(), sets, percent).checkpoint()
-        found.append(compared.where("linked").select("pivot", "node"))
-        # Sizes alone give a lower bound for the pairs that were not compared.
-        bound = 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
-        seen = met.join(compared, ["pivot", "node"], "left").select(
-            "bucket", "pivot", "node", F.coalesce("distance", bound).alias("distance"), F.coalesce("linked", F.lit(False)).alias("linked")
-        )
-        gaps = seen.groupBy("bucket", "pivot").agg(F.min(F.when(~F.col("linked"), F.col("distance"))).alias("gap"))
-        far = F.col("gap").isNull() | (F.col("gap") > F.col("distance") + (1 - percent / 100) + 1e-9)
-        settled = seen.where("linked").join(gaps, ["bucket", "pivot"]).where(far).select("bucket", "node")
-        done = settled.unionByName(chosen.select("bucket", F.col("pivot").alias("node")))
-        members = members.join(done, ["bucket", "node"], "left_anti")
-        pivots *= 2
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sizes = rows["shingles"].map(len).to_numpy()
+        values, number = np.unique(np.concatenate(rows["shingles"].to_list()), return_inverse=True)
+        held, ids = np.split(number, np.cumsum(sizes)[:-1]), rows["first"].to_numpy()
+
+        def like(i: int, others: np.ndarray) -> np.ndarray:
+            smaller, larger = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+            found = 100 * smaller >= percent * larger
+            if found.any():
+                there = np.zeros(len(values), np.int64)
+                there[held[i]] = 1
+                some = others[found]
+                starts = np.cumsum(sizes[some]) - sizes[some]
+                shared = np.add.reduceat(there[np.concatenate([held[j] for j in some])], starts)
+                found[found] = 100 * shared >= percent * (sizes[some] + sizes[i] - shared)
+            return found
+
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in _forest(len(rows), like)], columns=["a", "b"], dtype="int64")
+
+    blocks = clustered.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
+    # Block i meets every other block j in the task (i, j) with i < j; a single block has the task (0, 0).
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    tasks = F.transform(others, lambda j: F.struct(F.least(own, j).alias("i"), F.greatest(own, j).alias("j")))
+    met = clustered.join(blocks, "component").select(
+        "component", "first", "shingles", F.explode(F.filter(tasks, lambda t: (F.col("blocks") == 1) | (t["i"] < t["j"]))).alias("task")
+    )
+    return met.groupBy("component", "task").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -193,17 +210,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     checkpoint_root(docs.sparkSession)
     rows = _summaries(docs, size).checkpoint()
     named = rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in ("n", "bands", "sketch")]
+        F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in ("bands", "sketch")]
     )
-    dealt = named.select(F.explode("bands").alias("bucket"), "node", "n", "sketch", "first")
-    several = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("bucket")
-    members = dealt.join(several, "bucket", "left_semi").checkpoint()
-    sets = _sets(docs, members.select("node", F.col("first").alias("doc_id")).distinct(), size).checkpoint()
-    links = _links(members.drop("first"), sets, percent)
-    ids = members.select("node", "first").distinct()
-    edges = links.join(ids.withColumnRenamed("first", "a"), "node").select("pivot", "a")
-    edges = edges.join(ids.select(F.col("node").alias("pivot"), F.col("first").alias("b")), "pivot").select("a", "b")
-    joined = connected_components(edges, "a", "b").withColumnRenamed("node", "first")
+    named = named.checkpoint()
+    clusters = _clusters(named)
+    clustered = clusters.join(named.select("node", "first"), "node").checkpoint()
+    sets = _sets(docs, clustered.select("node", F.col("first").alias("doc_id")), size)
+    links = _links(clustered.join(sets, "node").select("component", "first", "shingles"), percent)
+    joined = connected_components(links, "a", "b").withColumnRenamed("node", "first")
     components = named.select("node", "first").join(joined, "first", "left").select(
         "node", F.coalesce("component", "first").alias("component")
     )

@@ -64,10 +64,11 @@ def test_groups_match_all_pairs(spark, monkeypatch, few):
     _check(spark, list(enumerate(texts, -3)))
 
 
-def test_large_buckets_settle_with_few_pivots(spark, monkeypatch):
+def test_large_clusters_meet_in_blocks(spark, monkeypatch):
     # One band of one row puts nearly unrelated texts into the same bucket.
     monkeypatch.setattr(superminhash, "_bands", lambda values: np.array([7], np.int64))
-    monkeypatch.setattr(superminhash, "SMALL", 5)
+    monkeypatch.setattr(superminhash, "UNLIKE", 128)
+    monkeypatch.setattr(superminhash, "BLOCK", 20)
     rng = random.Random(8)
     texts = [t for k in range(12) for t in _copies(rng, [f"{k // 3}w{i}" for i in range(60)] + [f"{k}v{i}" for i in range(60)], 8, 6)]
     _check(spark, list(enumerate(texts)))
