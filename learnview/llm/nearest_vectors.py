@@ -23,9 +23,8 @@ from learnview.session import checkpoint_root
 
 #: Rows of one bucket that are compared with a block of queries in one task.
 BUCKET_ROWS = 20_000
-#: Tables of up to so many different vectors are compared whole.
-WHOLE_ROWS = 20_000
-_LEAST_BLOCKS = 8  # of a table that is compared whole
+#: A query looks into further buckets of a hash table until they hold so many rows for each one it asks for.
+ROWS_PER_RESULT = 10
 
 
 def rotate(x: np.ndarray, seed: int) -> np.ndarray:
@@ -43,8 +42,8 @@ def rotate(x: np.ndarray, seed: int) -> np.ndarray:
     return x
 
 
-def nearest_axes(vectors: np.ndarray, tables: int, probes: int) -> np.ndarray:
-    """For each row the ``probes`` nearest signed axes in each table, as bucket numbers."""
+def nearest_axes(vectors: np.ndarray, tables: int) -> np.ndarray:
+    """For each row and table all signed axes, nearest first, as bucket numbers."""
     n, dim = vectors.shape
     width = 1 << max(dim - 1, 0).bit_length()
     # The length of a vector doesn't change its nearest axis; scaling keeps extreme ones finite.
@@ -54,19 +53,32 @@ def nearest_axes(vectors: np.ndarray, tables: int, probes: int) -> np.ndarray:
     for table in range(tables):
         turned = rotate(x, table)
         signed = np.concatenate([turned, -turned], 1)
-        found.append(np.argsort(-signed, 1, kind="stable")[:, :probes] + table * 2 * width)
-    return np.concatenate(found, 1)
+        found.append(np.argsort(-signed, 1, kind="stable") + table * 2 * width)
+    return np.stack(found, 1)
 
 
-def _buckets(vector: Column, tables: int, probes: int) -> Column:
+def _buckets(vector: Column, tables: int, probes: int, rows: int = 0, sizes: dict[int, dict[int, int]] | None = None) -> Column:
+    """The ``probes`` nearest buckets in each table, and more until they hold ``rows`` rows.
+
+    ``sizes`` gives the rows in every bucket for each dimension.
+    """
+
+    def chosen(axes: np.ndarray, held: dict[int, int]) -> np.ndarray:
+        if not rows:
+            return axes[:, :probes].ravel()
+        before = np.cumsum([[held.get(b, 0) for b in table] for table in axes.tolist()], 1)
+        before = np.concatenate([np.zeros((len(axes), 1), np.int64), before[:, :-1]], 1)
+        return axes[(before < rows) | (np.arange(axes.shape[1]) < probes)]
+
     @F.pandas_udf("array<int>")
     def of(vectors: pd.Series) -> pd.Series:
         out = pd.Series([None] * len(vectors), dtype=object)
-        for dim, rows in vectors.groupby(vectors.map(len)).groups.items():
+        for dim, there in vectors.groupby(vectors.map(len)).groups.items():
             if dim:
-                place = vectors.index.get_indexer(rows)
-                for i, axes in zip(place, nearest_axes(np.stack(vectors.loc[rows]), tables, probes), strict=True):
-                    out.iat[i] = axes.astype(np.int32)
+                held = (sizes or {}).get(dim, {})
+                place = vectors.index.get_indexer(there)
+                for i, axes in zip(place, nearest_axes(np.stack(vectors.loc[there]), tables), strict=True):
+                    out.iat[i] = chosen(axes, held).astype(np.int32)
         return out
 
     return of(vector)
@@ -123,15 +135,6 @@ def _compared(asked: DataFrame, held: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _compared_whole(queries: DataFrame, distinct: DataFrame, size: int, k: int) -> DataFrame:
-    """The ``k`` best of all ``size`` rows for each query; the rows are dealt out in blocks."""
-    blocks = max(-(-size // BUCKET_ROWS), _LEAST_BLOCKS)
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("share")
-    asked = queries.select(F.lit(0).alias("bucket"), every, "query_id", "asked")
-    block = F.pmod(F.xxhash64("v"), F.lit(blocks)).cast("int").alias("share")
-    return _compared(asked, distinct.select(F.lit(0).alias("bucket"), block, "ids", "v"), k)
-
-
 def nearest_vectors(
     vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8, probes: int = 12
 ) -> DataFrame:
@@ -158,19 +161,15 @@ def nearest_vectors(
     distinct = shares.groupBy("v").agg(
         F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, k + 1).alias("ids")
     ).checkpoint()
-    size = distinct.count()
-    if size <= WHOLE_ROWS:
-        return _compared_whole(queries, distinct, size, k)
-
     held = distinct.select("ids", "v", F.explode(_buckets(F.col("v"), tables, 1)).alias("bucket")).checkpoint()
+    # At most tables * 4 * dimension rows for every dimension.
+    counts: dict[int, dict[int, int]] = {}
+    for dim, bucket, n in held.groupBy(F.size("v"), "bucket").count().collect():
+        counts.setdefault(dim, {})[bucket] = n
     sizes = held.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("shares"))
     share = F.pmod(F.xxhash64("v"), F.col("shares")).cast("int").alias("share")
     held = held.join(sizes, "bucket").select("bucket", share, "ids", "v")
     every = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
-    asked = queries.select("query_id", "asked", F.explode(_buckets(F.col("asked"), tables, probes)).alias("bucket"))
-    near = _compared(asked.join(sizes, "bucket").select("bucket", every, "query_id", "asked"), held, k).checkpoint()
-    complete = near.where(F.col("rank") == k).select("query_id")
-    short = queries.join(complete, "query_id", "left_anti")
-    if short.isEmpty():
-        return near
-    return near.join(complete, "query_id", "left_semi").unionByName(_compared_whole(short, distinct, size, k))
+    looked = _buckets(F.col("asked"), tables, probes, ROWS_PER_RESULT * k + 1, counts)
+    asked = queries.select("query_id", "asked", F.explode(looked).alias("bucket"))
+    return _compared(asked.join(sizes, "bucket").select("bucket", every, "query_id", "asked"), held, k)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from learnview.llm import nearest_vectors as nearest_vectors_module
 from learnview.llm.components import connected_components
 from learnview.llm.nearest_vectors import nearest_axes, nearest_vectors
 from learnview.llm.simhash import _links, fingerprint_hex, near_duplicates, simhash
@@ -85,9 +85,7 @@ def test_links_inside_a_posting_list():
         assert components_of([n for _, n in members], found) == components_of([n for _, n in members], want)
 
 
-@pytest.mark.parametrize("whole_rows", [0, 20_000])
-def test_nearest_vectors(spark, monkeypatch, whole_rows):
-    monkeypatch.setattr(nearest_vectors_module, "WHOLE_ROWS", whole_rows)
+def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(6, 24))
     v = (centres[rng.integers(0, 6, 1500)] + 0.7 * rng.normal(size=(1500, 24))).astype(np.float32)
@@ -115,17 +113,14 @@ def test_nearest_vectors(spark, monkeypatch, whole_rows):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
-@pytest.mark.parametrize("whole_rows", [0, 20_000])
-def test_queries_get_all_rows_if_there_are_no_more_than_asked_for(spark, monkeypatch, whole_rows):
-    monkeypatch.setattr(nearest_vectors_module, "WHOLE_ROWS", whole_rows)
+def test_queries_get_all_rows_if_there_are_no_more_than_asked_for(spark):
     v = np.random.default_rng(2).normal(size=(18, 64))
     table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
     found = {(r.query_id, r.vec_id) for r in nearest_vectors(table, F.lit(True)).collect()}
     assert found == {(a, b) for a in range(18) for b in range(18) if a != b}
 
 
-def test_query_far_from_all_clusters_gets_as_many_rows_as_asked_for(spark, monkeypatch):
-    monkeypatch.setattr(nearest_vectors_module, "WHOLE_ROWS", 0)
+def test_query_far_from_all_clusters_gets_as_many_rows_as_asked_for(spark):
     rng = np.random.default_rng(3)
     v = np.eye(64)[0] + 0.001 * rng.normal(size=(300, 64))
     v[0] = -np.eye(64)[0]
@@ -138,9 +133,19 @@ def test_query_far_from_all_clusters_gets_as_many_rows_as_asked_for(spark, monke
 
 def test_nearest_axis_is_the_largest_rotated_component():
     x = np.eye(8)
-    axes = nearest_axes(x, 3, 16)
-    assert axes.shape == (8, 48)
-    assert all(sorted(row[:16]) == list(range(16)) for row in axes)
+    axes = nearest_axes(x, 3)
+    assert axes.shape == (8, 3, 16)
+    assert all(sorted(row[0]) == list(range(16)) for row in axes)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "sf0.1"])
+def test_recall_on_given_embeddings(spark, sf001, tables):
+    rows = spark.read.parquet(f"{Path(sf001).parent}/{tables}/embeddings.parquet")
+    there = rows.select("vec_id", "embedding").toPandas()
+    v, ids = np.stack(there["embedding"]).astype(np.float64), there["vec_id"].to_numpy()
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(rows, F.col("vec_id") % 20 == 0, 20).collect()}
+    best = {(q, i) for q, x in zip(ids, v) if q % 20 == 0 for i in [i for i in ids[np.lexsort((ids, -(v @ x)))[:21]] if i != q][:20]}
+    assert len(found) == len(best) and len(found & best) >= 0.9 * len(best)
 
 
 def test_page_rules(spark):
