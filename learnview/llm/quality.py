@@ -170,3 +170,8 @@ def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -
     """
     scorer = train(*training_rows(docs, labels))
     return docs.withColumn("badness", badness(F.col("text"), scorer)).where(F.col("badness") < threshold)
+
+
+def only_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The rows that :func:`good_documents` keeps, with the columns of ``docs`` as they are."""
+    return docs.where(badness(F.col("text"), train(*training_rows(docs, labels))) < threshold)

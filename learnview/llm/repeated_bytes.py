@@ -301,4 +301,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     # Marked so that a later filter on the text doesn't cut it a second time.
     cut = cut.asNondeterministic()
-    return _with_spans(docs, window).withColumn("text", cut("text", "_spans")).select(*docs.columns)
+    # Other columns travel under names that this module doesn't use.
+    names = {c: c if c in ("doc_id", "text") else f"_other{i}" for i, c in enumerate(docs.columns)}
+    found = _with_spans(docs.toDF(*names.values()), window).withColumn("text", cut("text", "_spans"))
+    return found.select(*[F.col(inner).alias(c) for c, inner in names.items()])
