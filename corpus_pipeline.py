@@ -20,7 +20,7 @@ from learnview.sources.tables import table_path
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    return quality.good_documents(docs, labels).select(*docs.columns)
+    return quality.only_good(docs, labels)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
