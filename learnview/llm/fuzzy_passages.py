@@ -2,7 +2,8 @@
 
 1. Every document gives seeds: hashes of ``SEED`` words in a row, the smallest of
    each ``WINDOW`` neighbours, so any run of ``SEED + WINDOW - 1`` equal words has one.
-   Hashes of several seeds in a row are seeds too.
+   Hashes of several seeds in a row are seeds too.  Copies of a whole text are set
+   aside first: they repeat all of the first document that has it.
 2. Seeds link each document with the first one that has the same seed.  Where phrases
    of a passage occur one by one in still earlier documents, the longer seeds
    lead to the document that has them together.
@@ -61,17 +62,15 @@ def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.unique(windows.argmin(1) + np.arange(len(windows)))
 
 
-def all_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of single seeds and of several in a row; the latter's places are below zero."""
-    at, hashes = seeds(words)
-    places, found = [at], [hashes]
+def all_seeds(words: np.ndarray) -> np.ndarray:
+    """Different hashes of single seeds, which are even, and of several in a row, which are odd."""
+    _, hashes = seeds(words)
+    found = [hashes & ~np.uint64(1)]
     for n in RUNS:
         if len(hashes) >= n:
             longer = shingle_hashes(hashes, n) + np.uint64(n)
-            chosen = _smallest(longer, min(n, len(longer)))
-            places.append(-1 - at[chosen])
-            found.append(longer[chosen])
-    return np.concatenate(places), np.concatenate(found)
+            found.append(longer[_smallest(longer, min(n, len(longer)))] | np.uint64(1))
+    return np.unique(np.concatenate(found))
 
 
 class _Fenwick:
@@ -220,7 +219,7 @@ def passages(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, int
     return found
 
 
-_SEED = "seed long, doc_id long, place int, spread long"
+_SEED = "seed long, doc_id long, spread long"
 _PASSAGE = (
     "doc_id long, start int, stop int, source_id long, source_start int, source_stop int, equal_words int, identity double"
 )
@@ -232,10 +231,9 @@ def _seed_rows(busy: np.ndarray) -> Callable:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [all_seeds(word_hashes(t)) for t in batch["text"]]
-            seed = np.concatenate([h for _, h in found] or [np.zeros(0, np.uint64)]).view(np.int64)
-            doc_id = pd.Series(np.repeat(batch["doc_id"].to_numpy(), [len(at) for at, _ in found]), dtype="Int64")
-            place = np.concatenate([at for at, _ in found] or [np.zeros(0, np.int64)]).astype(np.int32)
-            yield pd.DataFrame({"seed": seed, "doc_id": doc_id, "place": place, "spread": doc_id.where(np.isin(seed, busy))})
+            seed = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
+            doc_id = pd.Series(np.repeat(batch["doc_id"].to_numpy(), [len(h) for h in found]), dtype="Int64")
+            yield pd.DataFrame({"seed": seed, "doc_id": doc_id, "spread": doc_id.where(np.isin(seed, busy))})
 
     return rows
 
@@ -247,18 +245,19 @@ def _busiest(texts: DataFrame) -> np.ndarray:
     return np.array([r["seed"] for r in counts.orderBy(F.desc("count"), "seed").limit(BUSIEST).collect()], np.int64)
 
 
-def _matches(texts: DataFrame) -> DataFrame:
-    """``doc_id, source_id, i, j``: each seed's place in a document and in the first one that has it."""
+def _linked(texts: DataFrame) -> DataFrame:
+    """``doc_id, source_id``: documents with the first ones that have a longer seed or two single ones of theirs."""
     rows = texts.mapInPandas(_seed_rows(_busiest(texts)), _SEED).repartition("seed", "spread")
     # Both branches read this exchange, since a key that is never null adds no filter below it.
-    here, is_busy = F.struct("doc_id", "place"), F.col("spread").isNotNull()
+    is_busy = F.col("spread").isNotNull()
     key = F.coalesce(F.when(is_busy, F.col("seed")), F.lit(0)).alias("seed")
-    busy = rows.groupBy(key).agg(F.min(F.when(is_busy, here)).alias("busy_first"))
-    first = rows.withColumn("first", F.min(here).over(Window.partitionBy("seed", "spread")))
-    first = first.join(F.broadcast(busy), "seed", "left").withColumn("first", F.when(is_busy, F.col("busy_first")).otherwise(F.col("first")))
-    return first.where("first.doc_id < doc_id").select(
-        "doc_id", F.col("first.doc_id").alias("source_id"), F.col("place").alias("i"), F.col("first.place").alias("j")
-    )
+    busy = rows.groupBy(key).agg(F.min(F.when(is_busy, F.col("doc_id"))).alias("busy_first"))
+    first = rows.withColumn("first", F.min("doc_id").over(Window.partitionBy("seed", "spread")))
+    source = F.when(is_busy, F.col("busy_first")).otherwise(F.col("first")).alias("source_id")
+    matches = first.join(F.broadcast(busy), "seed", "left").select("doc_id", source, "seed").where("source_id < doc_id")
+    # Most pairs share a phrase only.
+    counts = matches.groupBy("doc_id", "source_id").agg(F.count("*").alias("n"), F.max(F.expr("seed & 1")).alias("longer"))
+    return counts.where("n > 1 or longer = 1").select("doc_id", "source_id")
 
 
 def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -270,6 +269,15 @@ def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PASSAGE.split(", ")])
 
 
+def _whole_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Passages that are whole texts, of documents that copy the one named ``copied``."""
+    for batch in batches:
+        n = batch["text"].map(lambda t: len(word_hashes(t))).astype(int)
+        rows = {"doc_id": batch["doc_id"], "start": 0, "stop": n, "source_id": batch["copied"]}
+        found = pd.DataFrame(rows | {"source_start": 0, "source_stop": n, "equal_words": n, "identity": 1.0})
+        yield found[n >= LEAST_WORDS]
+
+
 def fuzzy_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least ``LEAST_WORDS`` equal words that an earlier document has too.
 
@@ -277,15 +285,14 @@ def fuzzy_passages(docs: DataFrame) -> DataFrame:
     digits and underscores), ``source_id, source_start, source_stop`` the one it
     repeats in a document with a smaller id, ``identity`` the equal words' share of
     the longer side.  Null and short texts have none.  Rows without an id are
-    skipped, and rows that repeat an id count as one document.
+    skipped, and rows that repeat an id count as one document.  A copy of a whole
+    text has one passage, all of it, from the first document with that text.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    # Most pairs share a phrase only; their few links lie too close for a passage.
-    i, j = F.col("i"), F.col("j")
-    pairs = _matches(texts).groupBy("doc_id", "source_id").agg(
-        F.min("i").alias("low"), F.least(F.max(i) - F.min(i), F.max(j) - F.min(j)).alias("span")
-    )
-    pairs = pairs.where((F.col("low") < 0) | (F.col("span") >= _LEAST_SPAN)).select("doc_id", "source_id")
+    whole = texts.select("doc_id", F.md5("text").alias("digest"), F.octet_length("text").alias("size"))
+    first = whole.groupBy("digest", "size").agg(F.min("doc_id").alias("copied"), F.max("doc_id").alias("last"))
+    copies = whole.join(first.where("copied < last"), ["digest", "size"]).where("copied < doc_id").select("doc_id", "copied")
+    pairs = _linked(texts.join(copies, "doc_id", "left_anti"))
 
     @F.pandas_udf("array<long>")
     def words(text: pd.Series) -> pd.Series:
@@ -295,4 +302,5 @@ def fuzzy_passages(docs: DataFrame) -> DataFrame:
     # The same exchange of the texts serves both joins.
     sides = sides.alias("p").join(texts.alias("s"), F.col("p.source_id") == F.col("s.doc_id")).select("p.*", "s.text")
     sides = sides.select("doc_id", "source_id", words("here").alias("a"), words("text").alias("b"))
-    return sides.mapInPandas(_passage_rows, _PASSAGE).distinct()
+    copied = texts.join(copies, "doc_id").mapInPandas(_whole_rows, _PASSAGE)
+    return sides.mapInPandas(_passage_rows, _PASSAGE).unionByName(copied).distinct()
