@@ -25,13 +25,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnview.llm.word_hashes import shingle_hashes, word_hashes
 
 SEED, WINDOW = 4, 5
 RUNS = 4, 8  # seeds in a row that make a longer one
+PLACE_BITS = 11
 MATCH = 3
 LEAST_WORDS = 40
 LEAST_IDENTITY = 0.8
@@ -63,14 +64,22 @@ def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def all_seeds(words: np.ndarray) -> np.ndarray:
-    """Different hashes of single seeds, which are even, and of several in a row, which are odd."""
-    _, hashes = seeds(words)
-    found = [hashes & ~np.uint64(1)]
+    """Single seeds and several in a row, each hash once.
+
+    The lowest bit tells those in a row, the next ``PLACE_BITS`` the place (from
+    zero again every 2048 words), the others are the hash.  One number takes half the room of two.
+    """
+    at, hashes = seeds(words)
+    places, found = [at << 1], [hashes]
     for n in RUNS:
         if len(hashes) >= n:
             longer = shingle_hashes(hashes, n) + np.uint64(n)
-            found.append(longer[_smallest(longer, min(n, len(longer)))] | np.uint64(1))
-    return np.unique(np.concatenate(found))
+            chosen = _smallest(longer, min(n, len(longer)))
+            places.append(at[chosen] << 1 | 1)
+            found.append(longer[chosen])
+    low = PLACE_BITS + 1
+    different, first = np.unique(np.concatenate(found) >> np.uint64(low), return_index=True)
+    return different << np.uint64(low) | (np.concatenate(places)[first] & (1 << low) - 1).astype(np.uint64)
 
 
 class _Fenwick:
@@ -225,15 +234,19 @@ _PASSAGE = (
 )
 
 
+def _hash(seed: str) -> Column:
+    return F.shiftright(seed, PLACE_BITS + 1)
+
+
 def _seed_rows(busy: np.ndarray) -> Callable:
-    """Seeds of each document; those in ``busy`` have the document's id as ``spread``, others null."""
+    """Seeds of each document; those whose hash is in ``busy`` have the document's id as ``spread``, others null."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [all_seeds(word_hashes(t)) for t in batch["text"]]
             seed = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
             doc_id = pd.Series(np.repeat(batch["doc_id"].to_numpy(), [len(h) for h in found]), dtype="Int64")
-            yield pd.DataFrame({"seed": seed, "doc_id": doc_id, "spread": doc_id.where(np.isin(seed, busy))})
+            yield pd.DataFrame({"seed": seed, "doc_id": doc_id, "spread": doc_id.where(np.isin(seed >> PLACE_BITS + 1, busy))})
 
     return rows
 
@@ -241,23 +254,26 @@ def _seed_rows(busy: np.ndarray) -> Callable:
 def _busiest(texts: DataFrame) -> np.ndarray:
     """The most frequent seeds of a sample.  They only balance the work: every seed is matched the same way."""
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED)) == 0)
-    counts = sample.mapInPandas(_seed_rows(np.zeros(0, np.int64)), _SEED).groupBy("seed").count().where("count > 1")
-    return np.array([r["seed"] for r in counts.orderBy(F.desc("count"), "seed").limit(BUSIEST).collect()], np.int64)
+    counts = sample.mapInPandas(_seed_rows(np.zeros(0, np.int64)), _SEED).groupBy(_hash("seed").alias("hash")).count().where("count > 1")
+    return np.array([r["hash"] for r in counts.orderBy(F.desc("count"), "hash").limit(BUSIEST).collect()], np.int64)
 
 
 def _linked(texts: DataFrame) -> DataFrame:
-    """``doc_id, source_id``: documents with the first ones that have a longer seed or two single ones of theirs."""
-    rows = texts.mapInPandas(_seed_rows(_busiest(texts)), _SEED).repartition("seed", "spread")
+    """``doc_id, source_id``: documents with the first ones that have seeds of theirs, if these may be part of a passage."""
+    rows = texts.mapInPandas(_seed_rows(_busiest(texts)), _SEED).repartition(_hash("seed"), "spread")
     # Both branches read this exchange, since a key that is never null adds no filter below it.
-    is_busy = F.col("spread").isNotNull()
-    key = F.coalesce(F.when(is_busy, F.col("seed")), F.lit(0)).alias("seed")
-    busy = rows.groupBy(key).agg(F.min(F.when(is_busy, F.col("doc_id"))).alias("busy_first"))
-    first = rows.withColumn("first", F.min("doc_id").over(Window.partitionBy("seed", "spread")))
-    source = F.when(is_busy, F.col("busy_first")).otherwise(F.col("first")).alias("source_id")
-    matches = first.join(F.broadcast(busy), "seed", "left").select("doc_id", source, "seed").where("source_id < doc_id")
-    # Most pairs share a phrase only.
-    counts = matches.groupBy("doc_id", "source_id").agg(F.count("*").alias("n"), F.max(F.expr("seed & 1")).alias("longer"))
-    return counts.where("n > 1 or longer = 1").select("doc_id", "source_id")
+    here, is_busy = F.struct("doc_id", "seed"), F.col("spread").isNotNull()
+    key = F.coalesce(F.when(is_busy, _hash("seed")), F.lit(0)).alias("hash")
+    busy = rows.groupBy(key).agg(F.min(F.when(is_busy, here)).alias("busy_first"))
+    first = rows.withColumn("first", F.min(here).over(Window.partitionBy(_hash("seed"), "spread")))
+    first = first.join(F.broadcast(busy), _hash("seed") == F.col("hash"), "left")
+    first = first.withColumn("first", F.when(is_busy, F.col("busy_first")).otherwise(F.col("first"))).where("first.doc_id < doc_id")
+    i, j = (F.shiftright(seed, 1).bitwiseAND((1 << PLACE_BITS) - 1) for seed in ("seed", "first.seed"))
+    pairs = first.groupBy("doc_id", F.col("first.doc_id").alias("source_id")).agg(
+        F.max(F.col("seed").bitwiseAND(1)).alias("longer"), F.least(F.max(i) - F.min(i), F.max(j) - F.min(j)).alias("span")
+    )
+    # Most pairs share a phrase only; their few links lie too close for a passage.
+    return pairs.where((F.col("longer") == 1) | (F.col("span") >= _LEAST_SPAN)).select("doc_id", "source_id")
 
 
 def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
