@@ -280,7 +280,7 @@ def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for r in batch.itertuples():
-            for start, stop, source_start, source_stop, equal, identity in passages(r.a.view(np.uint64), r.b.view(np.uint64)):
+            for start, stop, source_start, source_stop, equal, identity in passages(word_hashes(r.here), word_hashes(r.there)):
                 rows.append((r.doc_id, start, stop, r.source_id, source_start, source_stop, equal, identity))
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PASSAGE.split(", ")])
 
@@ -310,13 +310,8 @@ def fuzzy_passages(docs: DataFrame) -> DataFrame:
     copies = whole.join(first.where("copied < last"), ["digest", "size"]).where("copied < doc_id").select("doc_id", "copied")
     pairs = _linked(texts.join(copies, "doc_id", "left_anti"))
 
-    @F.pandas_udf("array<long>")
-    def words(text: pd.Series) -> pd.Series:
-        return pd.Series([word_hashes(t).view(np.int64) for t in text], dtype=object)
-
     sides = pairs.join(texts, "doc_id").withColumnRenamed("text", "here")
     # The same exchange of the texts serves both joins.
-    sides = sides.alias("p").join(texts.alias("s"), F.col("p.source_id") == F.col("s.doc_id")).select("p.*", "s.text")
-    sides = sides.select("doc_id", "source_id", words("here").alias("a"), words("text").alias("b"))
+    sides = sides.alias("p").join(texts.alias("s"), F.col("p.source_id") == F.col("s.doc_id")).select("p.*", F.col("s.text").alias("there"))
     copied = texts.join(copies, "doc_id").mapInPandas(_whole_rows, _PASSAGE)
     return sides.mapInPandas(_passage_rows, _PASSAGE).unionByName(copied).distinct()
