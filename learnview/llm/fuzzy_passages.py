@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnview.llm.word_hashes import shingle_hashes, word_hashes
+from learnview.llm.word_hashes import shingle_hashes, word_codes
 
 SEED, WINDOW = 4, 5
 RUNS = 4, 8  # seeds in a row that make a longer one
@@ -59,8 +59,15 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
     """Positions of the smallest hash of every ``width`` neighbours."""
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    return np.unique(windows.argmin(1) + np.arange(len(windows)))
+    n = len(hashes) - width + 1
+    least, at = hashes[:n].copy(), np.arange(n)
+    for k in range(1, width):
+        smaller = hashes[k : k + n] < least
+        np.copyto(least, hashes[k : k + n], where=smaller)
+        np.copyto(at, np.arange(k, k + n), where=smaller)
+    chosen = np.zeros(len(hashes), bool)
+    chosen[at] = True
+    return np.flatnonzero(chosen)
 
 
 def all_seeds(words: np.ndarray) -> np.ndarray:
@@ -89,9 +96,9 @@ class _Fenwick:
         self.best: list[tuple[float, int]] = [(0.0, -1)] * (size + 1)
 
     def put(self, at: int, value: tuple[float, int]) -> None:
-        at += 1
-        while at < len(self.best):
-            self.best[at] = max(self.best[at], value)
+        at, best, size = at + 1, self.best, len(self.best)
+        while at < size and best[at] < value:  # every later entry covers this one
+            best[at] = value
             at += at & -at
 
     def up_to(self, at: int) -> tuple[float, int]:
@@ -243,7 +250,7 @@ def _seed_rows(busy: np.ndarray) -> Callable:
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [all_seeds(word_hashes(t)) for t in batch["text"]]
+            found = [all_seeds(word_codes(t)) for t in batch["text"]]
             seed = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
             doc_id = pd.Series(np.repeat(batch["doc_id"].to_numpy(), [len(h) for h in found]), dtype="Int64")
             yield pd.DataFrame({"seed": seed, "doc_id": doc_id, "spread": doc_id.where(np.isin(seed >> PLACE_BITS + 1, busy))})
@@ -278,9 +285,11 @@ def _linked(texts: DataFrame) -> DataFrame:
 
 def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
+        rows, last, source = [], None, None
         for r in batch.itertuples():
-            for start, stop, source_start, source_stop, equal, identity in passages(word_hashes(r.here), word_hashes(r.there)):
+            if r.there != last:  # documents with the same source mostly follow each other
+                last, source = r.there, word_codes(r.there)
+            for start, stop, source_start, source_stop, equal, identity in passages(word_codes(r.here), source):
                 rows.append((r.doc_id, start, stop, r.source_id, source_start, source_stop, equal, identity))
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PASSAGE.split(", ")])
 
@@ -288,7 +297,7 @@ def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _whole_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Passages that are whole texts, of documents that copy the one named ``copied``."""
     for batch in batches:
-        n = batch["text"].map(lambda t: len(word_hashes(t))).astype(int)
+        n = batch["text"].map(lambda t: len(word_codes(t))).astype(int)
         rows = {"doc_id": batch["doc_id"], "start": 0, "stop": n, "source_id": batch["copied"]}
         found = pd.DataFrame(rows | {"source_start": 0, "source_stop": n, "equal_words": n, "identity": 1.0})
         yield found[n >= LEAST_WORDS]
