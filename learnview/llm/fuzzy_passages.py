@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnview.llm.word_hashes import shingle_hashes, word_codes
+from learnview.llm.word_hashes import shingle_hashes, word_hashes
 
 SEED, WINDOW = 4, 5
 RUNS = 4, 8  # seeds in a row that make a longer one
@@ -250,7 +250,7 @@ def _seed_rows(busy: np.ndarray) -> Callable:
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [all_seeds(word_codes(t)) for t in batch["text"]]
+            found = [all_seeds(word_hashes(t)) for t in batch["text"]]
             seed = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
             doc_id = pd.Series(np.repeat(batch["doc_id"].to_numpy(), [len(h) for h in found]), dtype="Int64")
             yield pd.DataFrame({"seed": seed, "doc_id": doc_id, "spread": doc_id.where(np.isin(seed >> PLACE_BITS + 1, busy))})
@@ -288,8 +288,8 @@ def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, last, source = [], None, None
         for r in batch.itertuples():
             if r.there != last:  # documents with the same source mostly follow each other
-                last, source = r.there, word_codes(r.there)
-            for start, stop, source_start, source_stop, equal, identity in passages(word_codes(r.here), source):
+                last, source = r.there, word_hashes(r.there)
+            for start, stop, source_start, source_stop, equal, identity in passages(word_hashes(r.here), source):
                 rows.append((r.doc_id, start, stop, r.source_id, source_start, source_stop, equal, identity))
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PASSAGE.split(", ")])
 
@@ -297,7 +297,7 @@ def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _whole_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Passages that are whole texts, of documents that copy the one named ``copied``."""
     for batch in batches:
-        n = batch["text"].map(lambda t: len(word_codes(t))).astype(int)
+        n = batch["text"].map(lambda t: len(word_hashes(t))).astype(int)
         rows = {"doc_id": batch["doc_id"], "start": 0, "stop": n, "source_id": batch["copied"]}
         found = pd.DataFrame(rows | {"source_start": 0, "source_stop": n, "equal_words": n, "identity": 1.0})
         yield found[n >= LEAST_WORDS]

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import functools
 import re
-import sys
 
 import numpy as np
 import xxhash
@@ -30,47 +28,3 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
         h = (h + words[i : i + n]) * _MULTIPLIER
         h ^= h >> _SHIFT
     return h
-
-
-_PART = 1 << 20  # characters hashed at a time
-_GAP = re.compile(r"\W")
-_BASE = 0x9E3779B97F4A7C15
-
-
-@functools.cache
-def _in_words() -> np.ndarray:
-    """Whether each code point can be part of a word."""
-    return np.fromiter((c == 0x5F or chr(c).isalnum() for c in range(sys.maxunicode + 1)), bool)
-
-
-@functools.lru_cache(4)
-def _powers(base: int, bits: int) -> np.ndarray:
-    powers = np.full(1 << bits, base, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
-
-
-def _codes(text: str) -> np.ndarray:
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-    edges = np.flatnonzero(np.diff(_in_words()[codes], prepend=False, append=False))
-    bits = len(codes).bit_length()
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _powers(_BASE, bits)[: len(codes)], out=sums[1:])
-    # Divided by the power of the word's place, so that equal words are equal anywhere.
-    h = (sums[edges[1::2]] - sums[edges[::2]]) * _powers(pow(_BASE, -1, 1 << 64), bits)[edges[::2]]
-    h ^= h >> _SHIFT
-    return h * _MULTIPLIER
-
-
-def word_codes(text: str | None) -> np.ndarray:
-    """Other hashes of the same words as :func:`word_hashes`, computed for a whole text at once.
-
-    They are polynomials of the characters: several times faster on running text.
-    """
-    text, start, parts = (text or "").lower(), 0, [np.zeros(0, np.uint64)]
-    while start < len(text):
-        gap = _GAP.search(text, start + _PART)
-        stop = gap.start() if gap else len(text)
-        parts.append(_codes(text[start:stop]))
-        start = stop
-    return np.concatenate(parts)

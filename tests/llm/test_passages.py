@@ -7,11 +7,9 @@ import random
 import numpy as np
 import pytest
 
-from learnview.llm import word_hashes as word_hashes_module
 from learnview.llm.decontaminate import contaminated, tiles, without_contaminated
 from learnview.llm.fuzzy_passages import LEAST_IDENTITY, LEAST_WORDS, _busiest, _common, align, chains, fuzzy_passages
 from learnview.llm.quality import good_documents, posteriors, train
-from learnview.llm.word_hashes import word_codes, word_hashes
 
 
 def prose(rng: random.Random, n: int) -> str:
@@ -191,15 +189,3 @@ def test_classifier_on_documents_it_has_not_seen(spark, labelled):
 
 def test_training_without_texts():
     assert not train([], np.zeros(0, bool)).abusive
-
-
-def test_word_codes_tell_words_apart(monkeypatch):
-    monkeypatch.setattr(word_hashes_module, "_PART", 50)
-    rng = random.Random(9)
-    letters = "abAB_09 .,-\n\u00e9\u0130\u03a3\u4e2d\u0301\U0001f600\U00010400"
-    texts = ["", " ", "a", "_", *("".join(rng.choices(letters, k=rng.randrange(400))) for _ in range(300)), "x" * 500]
-    codes = np.concatenate([word_codes(t) for t in texts])
-    hashes = np.concatenate([word_hashes(t) for t in texts])
-    assert len(codes) == len(hashes)
-    assert len(set(zip(codes.tolist(), hashes.tolist()))) == len(set(codes.tolist())) == len(set(hashes.tolist()))
-    assert len(word_codes(None)) == 0
