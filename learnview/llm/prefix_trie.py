@@ -1,9 +1,9 @@
 """Conversations that begin alike, as a tree of shared turns.
 
 Every distinct beginning of a conversation is a node.  Equal conversations are one
-sequence of turns; the sorted sequences are cut into ranges, and each range packs its
-turns into a double-array trie: the child of a state ``s`` over turn ``t`` is the
-slot ``base[s] + t``, which is ``s``'s own if ``check`` there says so.  Ranges cut
+sequence of turns; the sorted sequences are cut into ranges of bounded size, and each
+range packs its turns into a double-array trie: the child of a state ``s`` over turn ``t``
+is the slot ``base[s] + t``, which is ``s``'s own if ``check`` there says so.  Ranges cut
 through the beginnings that neighbours share, so those few upper nodes come from
 several tries and are merged in the end.  All their figures are sums or minima.
 """
@@ -23,6 +23,8 @@ from learnview.session import checkpoint_root
 #: A turn: a digest of its role and text, and its number of words.
 TURN = np.dtype([("digest", "S16"), ("words", ">u4")])
 _WORD = r"[^\x20\x09-\x0D]+"
+#: About how many turns one trie holds; a task builds one after the other.
+TRIE_TURNS = 200_000
 _TRIES = 16  # slots tried for a state with several children before the end is used
 _FIGURES = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 _EMPTY_HASH = hashlib.sha256().hexdigest()
@@ -109,26 +111,26 @@ def _sequences(keyed: DataFrame, conversations: DataFrame) -> DataFrame:
     )
 
 
+def _in_common(before: bytes, after: bytes) -> tuple[int, bool]:
+    """How many first turns two sequences share, and whether that is all of ``before``."""
+    x, y = np.frombuffer(before, TURN), np.frombuffer(after, TURN)
+    n = min(len(x), len(y))
+    differ = np.flatnonzero(x[:n] != y[:n])
+    n = int(differ[0]) if len(differ) else n
+    return n, n == len(x)
+
+
 def _cuts(dealt: DataFrame) -> dict[int, tuple[int, bool, int]]:
-    """What every range shares with its neighbours; a few numbers each.
+    """What every partition shares with its neighbours; a few numbers each.
 
-    ``{range: (turns in common with the last sequence before, whether that
+    ``{partition: (turns in common with the last sequence before, whether that
     sequence is wholly in common, turns in common with the first one after)}``;
     -1 where there is no neighbour.
     """
 
     @F.pandas_udf("common int, whole boolean")
     def compare(before: pd.Series, after: pd.Series) -> pd.DataFrame:
-        out = []
-        for a, b in zip(before, after, strict=True):
-            if a is None:
-                out.append((-1, False))
-                continue
-            x, y = np.frombuffer(a, TURN), np.frombuffer(b, TURN)
-            n = min(len(x), len(y))
-            differ = np.flatnonzero(x[:n] != y[:n])
-            n = int(differ[0]) if len(differ) else n
-            out.append((n, n == len(x)))
+        out = [(-1, False) if a is None else _in_common(a, b) for a, b in zip(before, after, strict=True)]
         return pd.DataFrame(out, columns=["common", "whole"])
 
     ends = dealt.groupBy("range").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
@@ -209,7 +211,34 @@ def _range_nodes(seqs: list[bytes], n: np.ndarray, first: np.ndarray, ends: list
     })
 
 
-def prefix_nodes(keyed: DataFrame, conversations: DataFrame, ranges: int | None = None) -> DataFrame:
+def _partition_nodes(batches: Iterator[pd.DataFrame], cuts: dict[int, tuple[int, bool, int]], trie_turns: int) -> Iterator[pd.DataFrame]:
+    """The nodes of one partition of sorted sequences, a range of about ``trie_turns`` turns at a time."""
+    seqs, n, first, ends, turns, before, where = [], [], [], [], 0, None, 0
+
+    def nodes(after: int) -> pd.DataFrame:
+        return _range_nodes(seqs, np.array(n), np.array(first), [h.hexdigest() for h in ends], (*before, after))
+
+    for batch in batches:
+        for seq, count, smallest, ids, where in batch.itertuples(index=False):
+            if seqs and seq == seqs[-1]:
+                ends[-1].update(b"," + ids.encode())
+                n[-1] += count
+                continue
+            before = before or cuts[where][:2]
+            if turns >= trie_turns:
+                shared = _in_common(seqs[-1], seq)
+                yield nodes(shared[0])
+                seqs, n, first, ends, turns, before = [], [], [], [], 0, shared
+            seqs.append(seq)
+            n.append(count)
+            first.append(smallest)
+            ends.append(hashlib.sha256(ids.encode()))
+            turns += 1 + len(seq) // TURN.itemsize
+    if seqs:
+        yield nodes(cuts[where][2])
+
+
+def prefix_nodes(keyed: DataFrame, conversations: DataFrame, ranges: int | None = None, trie_turns: int = TRIE_TURNS) -> DataFrame:
     """One row per distinct beginning of the conversations, from the empty one on.
 
     ``keyed`` holds the turns as :func:`turn_keys` gives them, ordered by ``turn``
@@ -231,19 +260,7 @@ def prefix_nodes(keyed: DataFrame, conversations: DataFrame, ranges: int | None
     cuts = _cuts(dealt)
 
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seqs, n, first, ends, where = [], [], [], [], 0
-        for batch in batches:
-            for seq, count, smallest, ids, where in batch.itertuples(index=False):
-                if seqs and seq == seqs[-1]:
-                    ends[-1].update(b"," + ids.encode())
-                    n[-1] += count
-                else:
-                    seqs.append(seq)
-                    n.append(count)
-                    first.append(smallest)
-                    ends.append(hashlib.sha256(ids.encode()))
-        if seqs:
-            yield _range_nodes(seqs, np.array(n), np.array(first), [h.hexdigest() for h in ends], cuts[where])
+        return _partition_nodes(batches, cuts, trie_turns)
 
     found = dealt.select("seq", "n", "first", "ids", "range").mapInPandas(
         nodes, "conv_id long, depth long, parent_conv_id long, " + "".join(f"{c} long, " for c in _FIGURES)

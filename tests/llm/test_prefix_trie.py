@@ -8,11 +8,12 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from learnview.llm.prefix_trie import DoubleArrayTrie, prefix_nodes, turn_keys
+from learnview.llm.prefix_trie import TRIE_TURNS, TURN, DoubleArrayTrie, _partition_nodes, prefix_nodes, turn_keys
 
 TURNS = "conv_id long, turn long, role string, text string, key string"
 
@@ -38,13 +39,13 @@ def _tree(conversations: dict[int, list[tuple[str, str]]]) -> set[tuple]:
     return rows
 
 
-def _check(spark, conversations, ranges):
+def _check(spark, conversations, ranges, trie_turns=TRIE_TURNS):
     # Made-up turns, written in mixed order beside columns with the operator's own names.
     rows = [(i, t, r, x, "clash") for i, turns in conversations.items() for t, (r, x) in enumerate(turns)]
     random.Random(1).shuffle(rows)
     keyed = turn_keys(spark.createDataFrame(rows, TURNS))
     ids = spark.createDataFrame([(i,) for i in conversations], "conv_id long")
-    got = [tuple(r) for r in prefix_nodes(keyed, ids.unionByName(ids), ranges).collect()]
+    got = [tuple(r) for r in prefix_nodes(keyed, ids.unionByName(ids), ranges, trie_turns).collect()]
     expected = _tree({i: [(r or "", x or "") for r, x in turns] for i, turns in conversations.items()})
     assert len(got) == len(set(got)) and set(got) == expected
 
@@ -69,6 +70,23 @@ def test_nested_beginnings_across_ranges(spark):
         _check(spark, {k: chain[:k] for k in range(13)}, ranges)
 
 
+@pytest.mark.parametrize("trie_turns", [1, 7, 40])
+def test_many_tries_in_one_partition(spark, trie_turns):
+    rng = random.Random(5)
+    made = {i: [("u", rng.choice("xyz")) for _ in range(rng.randrange(6))] for i in range(200)}
+    made |= {300 + k: [("u", f"t{i}") for i in range(k)] for k in range(12)}
+    for ranges in (1, 3):
+        _check(spark, made, ranges, trie_turns)
+
+
+def test_a_task_holds_a_bounded_number_of_turns():
+    turns = np.zeros((5000, 4), TURN)
+    turns["digest"] = np.char.zfill(np.arange(20_000).astype("S16"), 16).reshape(5000, 4)
+    rows = pd.DataFrame({"seq": [t.tobytes() for t in turns], "n": 1, "first": range(5000), "ids": "1", "range": 0})
+    sizes = [len(nodes) for nodes in _partition_nodes(iter([rows]), {0: (-1, False, -1)}, 1000)]
+    assert max(sizes) <= 1010 and sum(sizes) >= 20_001
+
+
 def test_turn_order_and_empty_table(spark):
     rows = [(1, None, "u", "first"), (1, -1, "u", "second"), (1, 7, "u", "third"), (2, 0, "u", "first"), (2, 0, "u", "first")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
