@@ -25,7 +25,7 @@ TURN = np.dtype([("digest", "S16"), ("words", ">u4")])
 _WORD = r"[^\x20\x09-\x0D]+"
 #: About how many turns one trie holds; a task builds one after the other.
 TRIE_TURNS = 200_000
-_TRIES = 16  # slots tried for a state with several children before the end is used
+_TRIES = 16  # of the lowest free slots, and of all, tried for a state with several children before the end is used
 _FIGURES = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 _EMPTY_HASH = hashlib.sha256().hexdigest()
 
@@ -38,6 +38,7 @@ class DoubleArrayTrie:
         self.check = np.full(turns + 2, -1, np.int64)
         self.check[0] = 0
         self._low = 1  # no slot below is free
+        self._end = 1  # all slots from here on are free
 
     def _room(self, upto: int) -> None:
         if upto >= len(self.check):
@@ -47,25 +48,25 @@ class DoubleArrayTrie:
 
     def _free(self, n: int) -> np.ndarray:
         """The ``n`` lowest free slots."""
-        self._room(self._low)
-        free = np.flatnonzero(self.check[self._low :] < 0) + self._low
-        if len(free) < n:
-            end = len(self.check)
-            self._room(end + n - len(free) - 1)
-            free = np.append(free, np.arange(end, len(self.check)))
-        return free[:n]
+        self._room(self._end + n)
+        width = 4 * n
+        while len(free := np.flatnonzero(self.check[self._low : self._low + width] < 0)) < n:
+            width *= 4
+        free = free[:n] + self._low
+        self._low = free[0]
+        return free
 
     def _place(self, state: int, turns: np.ndarray) -> None:
         """Find a base where the slots of all ``turns`` (ascending) are free."""
-        for slot in self._free(_TRIES):
-            self._room(slot + turns[-1] - turns[0])
-            if (self.check[slot - turns[0] + turns] < 0).all():
+        places = turns - turns[0]
+        spread = np.linspace(self._low, self._end, _TRIES, dtype=np.int64)  # gaps at the start may be too small
+        for slot in (*self._free(_TRIES), *spread, self._end):
+            self._room(slot + places[-1])
+            if (self.check[slot + places] < 0).all():
                 break
-        else:
-            slot = len(self.check)
-            self._room(slot + turns[-1] - turns[0])
         self.base[state] = slot - turns[0]
-        self.check[self.base[state] + turns] = state
+        self.check[slot + places] = state
+        self._end = max(self._end, slot + places[-1] + 1)
 
     def grow(self, states: np.ndarray, turns: np.ndarray) -> None:
         """Give every distinct pair of a childless state and a turn its slot."""
@@ -78,7 +79,7 @@ class DoubleArrayTrie:
             slots = self._free(single.sum())
             self.base[parents[single]] = slots - turns[start[single]]
             self.check[slots] = parents[single]
-            self._low = slots[-1] + 1
+            self._low, self._end = slots[-1] + 1, max(self._end, slots[-1] + 1)
 
     def step(self, states: np.ndarray, turns: np.ndarray) -> np.ndarray:
         """The states after one more turn, -1 where there is none."""
@@ -140,6 +141,17 @@ def _cuts(dealt: DataFrame) -> dict[int, tuple[int, bool, int]]:
     return {r["range"]: (r["c"]["common"], r["c"]["whole"], after) for r, after in zip(rows, following, strict=True)}
 
 
+def _turn_numbers(digests: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """Dense numbers of the turns by where they first occur, level by level, so that siblings lie close together."""
+    order = np.argsort(depth, kind="stable")
+    _, first, found = np.unique(digests[order], return_index=True, return_inverse=True)
+    number = np.empty(len(first), np.int64)
+    number[np.argsort(first)] = np.arange(len(first))
+    code = np.empty(len(digests), np.int64)
+    code[order] = number[found]
+    return code
+
+
 def _range_nodes(seqs: list[bytes], n: np.ndarray, first: np.ndarray, ends: list[str], cut: tuple[int, bool, int]) -> pd.DataFrame:
     """All nodes of one range of distinct, sorted sequences, each with ``n`` conversations.
 
@@ -148,8 +160,8 @@ def _range_nodes(seqs: list[bytes], n: np.ndarray, first: np.ndarray, ends: list
     """
     lengths = np.array([len(s) // TURN.itemsize for s in seqs])
     all_turns = np.frombuffer(b"".join(seqs), TURN)
-    _, code = np.unique(all_turns["digest"], return_inverse=True)
     offset = np.cumsum(lengths) - lengths
+    code = _turn_numbers(all_turns["digest"], np.arange(len(all_turns)) - np.repeat(offset, lengths))
     trie = DoubleArrayTrie(int(code.max(initial=0)) + 1)
     state, levels = np.zeros(len(seqs), np.int64), [np.zeros(1, np.int64)]
     alive = np.flatnonzero(lengths > 0)

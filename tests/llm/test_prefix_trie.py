@@ -87,6 +87,14 @@ def test_a_task_holds_a_bounded_number_of_turns():
     assert max(sizes) <= 1010 and sum(sizes) >= 20_001
 
 
+def test_arrays_stay_small_when_siblings_lie_far_apart():
+    trie, rng = DoubleArrayTrie(5000), np.random.default_rng(2)
+    trie.grow(np.zeros(5000, np.int64), np.arange(5000))
+    states = np.repeat(trie.step(np.zeros(1000, np.int64), np.arange(1000)), 5)
+    trie.grow(states, rng.integers(0, 5000, 5000))
+    assert len(trie.check) < 100_000
+
+
 def test_turn_order_and_empty_table(spark):
     rows = [(1, None, "u", "first"), (1, -1, "u", "second"), (1, 7, "u", "third"), (2, 0, "u", "first"), (2, 0, "u", "first")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
