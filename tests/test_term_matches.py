@@ -9,9 +9,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from learnview import jobs
+from learnview.plans import term_matches
 from learnview.plans.corrections import SHORT, search_words, word_corrections
 from learnview.plans.search import search_term_visits
-from learnview.plans.term_matches import ranked_search_results
+from learnview.plans.term_matches import ranked_search_results, search_term_coverage
 from learnview.sources import schemas
 from learnview.sources.tables import read_table
 
@@ -110,6 +111,32 @@ def test_ranked_results_match_scoring_every_object(spark, request, tables):
     assert all(abs(s - wanted[t, i]) < 2e-6 for t, i, _, _, s in got)
 
 
+def test_many_blocks_and_shares_give_the_same_rows(spark, odd, monkeypatch):
+    views, objects = read_table(spark, odd, "page_views"), read_table(spark, odd, "objects")
+    whole = [sorted(map(tuple, f(views, objects).collect()), key=str) for f in (search_term_coverage, ranked_search_results)]
+    monkeypatch.setattr(term_matches, "BLOCK_WORDS", 500)
+    monkeypatch.setattr(term_matches, "TERMS", 5)
+    cut = [sorted(map(tuple, f(views, objects).collect()), key=str) for f in (search_term_coverage, ranked_search_results)]
+    assert cut[0] == whole[0] and [r[:4] for r in cut[1]] == [r[:4] for r in whole[1]]
+
+
+def test_a_term_gives_one_row_for_each_block(spark, monkeypatch):
+    # What is sent must not grow with the matches: 40 objects with both words still give one row.
+    sizes, meet = [], term_matches._meet
+
+    def counted(*args):
+        found = meet(*args).cache()
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(term_matches, "_meet", counted)
+    views = spark.createDataFrame([(None, "/browse", "text=a+b")], schemas.PAGE_VIEWS)
+    objects = _objects(spark, [("a", "b")] * 40)
+    assert [tuple(r) for r in search_term_coverage(views, objects).collect()] == [("a b", 1, 40)]
+    assert [r["cuid"] for r in ranked_search_results(views, objects).orderBy("rank").collect()] == sorted(f"c{i}" for i in range(40))[:10]
+    assert sizes == [1, 1]
+
+
 def test_no_terms_or_no_objects(spark):
     views = spark.createDataFrame([], schemas.PAGE_VIEWS)
     objects = _objects(spark, [("a b", None)])
